@@ -14,8 +14,6 @@ in the same aggregation, so song and user statistics need no second pass.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.operators.joins import join_dimension
@@ -47,24 +45,50 @@ def fit_catalogue_dictionary(catalogue: DataFrame, path: str) -> DataFrame:
     return materialize(table, path)
 
 
-@dataclass
 class Dictionaries:
-    """The user and song dictionaries of one listens table, as written tables."""
+    """The user and song dictionaries of one listens table, each built on first use.
+
+    Both are written tables in ``folder``; a job that needs only one kind never
+    builds the other.
+    """
 
-    users: DataFrame   # user_id, newuserid, listens, plays
-    songs: DataFrame   # song_id, newsongid, listens, plays
-    folder: str
+    def __init__(self, listens: DataFrame | None, folder: str,
+                 users: DataFrame | None = None, songs: DataFrame | None = None):
+        self._listens = listens
+        self.folder = folder
+        self._users = users
+        self._songs = songs
 
     @classmethod
     def build(cls, listens: DataFrame, folder: str) -> "Dictionaries":
-        users = build_dictionary(listens, "user_id", "newuserid", f"{folder}/user_dictionary")
-        songs = build_dictionary(listens, "song_id", "newsongid", f"{folder}/song_dictionary")
-        return cls(users, songs, folder)
+        return cls(listens, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Dictionaries":
-        return cls(spark.read.parquet(f"{folder}/user_dictionary"),
-                   spark.read.parquet(f"{folder}/song_dictionary"), folder)
+        return cls(None, folder, spark.read.parquet(f"{folder}/user_dictionary"),
+                   spark.read.parquet(f"{folder}/song_dictionary"))
+
+    @property
+    def users(self) -> DataFrame:
+        """``user_id, newuserid, listens, plays``."""
+        if self._users is None:
+            self._users = build_dictionary(self._listens, "user_id", "newuserid",
+                                           f"{self.folder}/user_dictionary")
+        return self._users
+
+    @property
+    def songs(self) -> DataFrame:
+        """``song_id, newsongid, listens, plays``."""
+        if self._songs is None:
+            self._songs = build_dictionary(self._listens, "song_id", "newsongid",
+                                           f"{self.folder}/song_dictionary")
+        return self._songs
+
+    def covering(self) -> DataFrame:
+        """A dictionary whose sums cover every listen: one already built, else the songs'."""
+        if self._songs is None and self._users is not None:
+            return self._users
+        return self.songs
 
     def encode(self, listens: DataFrame) -> DataFrame:
         """Listens with ``newuserid`` and ``newsongid`` attached (every listen has both)."""

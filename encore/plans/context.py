@@ -74,9 +74,9 @@ class ListenContext:
 
     @property
     def mu(self) -> Column:
-        """Mean play count of all listens, as a scalar subquery over the song dictionary."""
-        songs = self.dictionaries.songs
-        return songs.select(F.try_divide(F.sum("plays"), F.sum("listens"))).scalar()
+        """Mean play count of all listens, as a scalar subquery over a dictionary's sums."""
+        table = self.dictionaries.covering()
+        return table.select(F.try_divide(F.sum("plays"), F.sum("listens"))).scalar()
 
     @property
     def song_means(self) -> DataFrame:
