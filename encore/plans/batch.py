@@ -92,6 +92,19 @@ def prepare_indexed_listens(spark: SparkSession, tables_dir: str,
     return materialize(indexed, f"{folder}/indexed_listens")
 
 
+def listen_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play-count rows that are not listens, counted by the first missing field.
+
+    A data-quality report for the export: ``reason`` is ``user_id``, ``song_id``
+    or ``listen_count``, whichever is null first in that order.
+    """
+    rejected = rejected_listens(load_table(spark, tables_dir, "play_counts"))
+    reason = (F.when(F.col("user_id").isNull(), F.lit("user_id"))
+              .when(F.col("song_id").isNull(), F.lit("song_id"))
+              .otherwise(F.lit("listen_count")))
+    return rejected.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listens with ``is_training``: the reproducible 80/20 hash split on ``tid``."""
     ctx = ListenContext.open(spark, tables_dir, "train_test_split")

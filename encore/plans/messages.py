@@ -84,6 +84,12 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                            ).where(F.col("reason").isNotNull())
 
 
+def message_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct undecodable messages counted by their first failing check."""
+    bad = quarantine_bad_messages(spark, tables_dir)
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def encode_events(spark: SparkSession, tables_dir: str, brackets: bool) -> DataFrame:
     stored = conform(load_table(spark, tables_dir, "stored_events"), EVENT_DOCUMENT)
     complete = stored.dropna(subset=["newuserid", "newsongid", "listen_count", "tid"])

@@ -35,8 +35,8 @@ def model_store(spark: SparkSession, name: str = MODEL_STORE) -> als.ModelStore:
     return als.ModelStore(spark, store_folder(spark, name))
 
 
-def fit_training(ctx: ListenContext, publish: bool = True) -> ALSModel:
-    """Fit the model on the training listens; publish it as the current model."""
+def fit_training(ctx: ListenContext, publish: bool = False) -> ALSModel:
+    """Fit the model on the training listens; with ``publish``, make it the current model."""
     model = als.fit_als(ctx.training)
     if publish:
         model_store(ctx.spark).publish(model, note=f"training listens of {ctx.tables_dir}")
@@ -67,7 +67,7 @@ def missing_audit(ctx: ListenContext) -> DataFrame:
 def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User and song factor vectors of the model fitted on training listens."""
     ctx = ListenContext.open(spark, tables_dir, "train_als")
-    return als.factor_table(fit_training(ctx))
+    return als.factor_table(fit_training(ctx, publish=True))
 
 
 def score_test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def als_vs_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best songs of every trained user, written as a nested table."""
     ctx = ListenContext.open(spark, tables_dir, "recommend_for_users")
-    recs = als.recommend_for_users(fit_training(ctx), CANDIDATES_PER_USER)
+    recs = als.recommend_for_users(fit_training(ctx, publish=True), CANDIDATES_PER_USER)
     return materialize(recs, f"{ctx.folder}/user_recommendations")
 
 
@@ -156,7 +156,7 @@ def batch_recommend_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
     count of missing scores before the fill, test rows) and ``blended``.
     """
     ctx = ListenContext.open(spark, tables_dir, "batch_recommend_blend")
-    model = fit_training(ctx)
+    model = fit_training(ctx, publish=True)
     scored = scored_test(ctx, model)
     p = F.col("prediction").cast("double")
     missing = F.col("prediction").isNull() | F.isnan("prediction")
@@ -182,7 +182,7 @@ def next_three_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_blend_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listen with its training-only baseline; test listens also get score and blend."""
     ctx = ListenContext.open(spark, tables_dir, "holdout_blend_evaluation")
-    model = fit_training(ctx, publish=False)
+    model = fit_training(ctx)
     training = ctx.training
     song_means = materialize(training.groupBy("newsongid").agg(F.avg("listen_count").alias("songavg")),
                              f"{ctx.folder}/training_song_means")

@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from encore.operators import stats as batch_stats
 from encore.operators.ordering import ordered_values
 from encore.plans.context import ListenContext
-from encore.plans.messages import distinct_messages, valid_events as valid_message_events, with_verdict
+from encore.plans.messages import distinct_messages, with_verdict
 from encore.plans.recommend import fit_training, model_store
 from encore.schemas import EVENT_DOCUMENT
 from encore.session import run_folder
@@ -23,11 +22,16 @@ from encore.sources.tables import load_table
 from encore.sources.topic import read_message_stream
 from encore.streaming import score as scoring
 from encore.streaming import stats
-from encore.streaming.ingest import EVENT_LOG_SCHEMA, EventLog, drain, judged_stream, start_ingest, valid_events
+from encore.streaming.ingest import (
+    EVENT_LOG_SCHEMA, EventLog, drain, judged_stream, start_ingest, valid_events,
+)
 from encore.streaming.score import RETRAIN_EVERY
 
 INGEST_TRIGGER = {"processingTime": "1 minute"}
 
+# Running reports the scoring job keeps next to the scored events.
+REPORTS = {"event_count": [], "song_popularity": ["newsongid"], "user_activity": ["newuserid"]}
+
 CODE = T.IntegerType()
 
 
@@ -49,10 +53,15 @@ def ingest(spark: SparkSession, source: dict, log: EventLog, trigger: dict | Non
     return log.read_events(spark)
 
 
-def stream_ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the message stream and append every valid event to the event log."""
+def stream_ingest_events(spark: SparkSession, tables_dir: str,
+                         trigger: dict | None = None) -> DataFrame:
+    """Decode the message stream and append every valid event to the event log.
+
+    By default the job drains the messages present; a deployment passes
+    ``INGEST_TRIGGER`` (one-minute micro-batches) and runs on.
+    """
     log = EventLog(run_folder(spark, "stream_ingest_events"))
-    return ingest(spark, table_source(tables_dir), log)
+    return ingest(spark, table_source(tables_dir), log, trigger)
 
 
 def stream_score_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,11 +72,17 @@ def stream_score_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     is current at each micro-batch.
     """
     ctx = ListenContext.open(spark, tables_dir, "stream_score_store")
-    fit_training(ctx)
+    fit_training(ctx, publish=True)
     log = EventLog(ctx.folder)
-    query = scoring.start_scoring(read_message_stream(spark, table_source(tables_dir)), log,
-                                  model_store(spark))
-    drain(query)
+    source = table_source(tables_dir)
+    queries = [scoring.start_scoring(read_message_stream(spark, source), log, model_store(spark))]
+    # Running event count, song popularity and user activity, beside the scores.
+    for name, keys in REPORTS.items():
+        events = valid_events(judged_stream(read_message_stream(spark, source)))
+        queries.append(stats.start_running_totals(events, keys, f"{log.root}/{name}",
+                                                  log.checkpoint(name)))
+    for query in queries:
+        drain(query)
     scored_schema = T.StructType(EVENT_LOG_SCHEMA.fields + [
         T.StructField("prediction", T.FloatType())])
     return scoring.read_scored(log, spark, scored_schema)
@@ -96,9 +111,9 @@ def _running(spark: SparkSession, tables_dir: str, job: str, keys: list[str]) ->
     sink = f"{folder}/totals"
     drain(stats.start_running_totals(events, keys, sink, f"{folder}/checkpoints/totals"))
     stored = _stored_events(spark, tables_dir)
-    return stats.running_totals(spark, sink, keys, [T.StructField(k, CODE) for k in keys]
-                                if keys != ["listen_count"] else
-                                [T.StructField("listen_count", T.DoubleType())], stored)
+    key_types = {"listen_count": T.DoubleType()}
+    keys_schema = [T.StructField(k, key_types.get(k, CODE)) for k in keys]
+    return stats.running_totals(spark, sink, keys, keys_schema, stored)
 
 
 def stream_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
