@@ -14,20 +14,37 @@ joined to candidates with a size check (broadcast when small).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.operators.joins import join_dimension
 from encore.sources.tables import materialize
 
 
-def baseline_tables(coded_listens: DataFrame, mu: Column, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Written ``(newsongid, songavg)`` and ``(newuserid, useravg)`` tables over ``coded_listens``."""
-    songs = (coded_listens.groupBy("newsongid")
-             .agg(F.avg("listen_count").alias("songavg")))
-    users = (coded_listens.groupBy("newuserid")
-             .agg(F.avg("listen_count").alias("useravg")))
-    return (materialize(songs, f"{folder}/song_means"),
-            materialize(users, f"{folder}/user_means"))
+@dataclass
+class Baselines:
+    """Per-song means, per-user means and the global mean of one set of listens."""
+
+    song_means: DataFrame   # newsongid, songavg
+    user_means: DataFrame   # newuserid, useravg
+    mu: Column              # scalar subquery
+
+
+def baseline_tables(coded_listens: DataFrame, path: str) -> Baselines:
+    """Song, user and global mean play counts of ``coded_listens`` from one pass.
+
+    A grouping-sets aggregation computes the three levels together; the small
+    result is written once and split into the three views.
+    """
+    sets = (coded_listens.groupingSets([["newsongid"], ["newuserid"], []], "newsongid", "newuserid")
+            .agg(F.avg("listen_count").alias("mean"), F.grouping_id().alias("level")))
+    table = materialize(sets, path)
+    # grouping_id: 1 = per song, 2 = per user, 3 = all listens.
+    songs = table.where(F.col("level") == 1).select("newsongid", F.col("mean").alias("songavg"))
+    users = table.where(F.col("level") == 2).select("newuserid", F.col("mean").alias("useravg"))
+    mu = table.where(F.col("level") == 3).select(F.max("mean")).scalar()
+    return Baselines(songs, users, mu)
 
 
 def with_global_baseline(pairs: DataFrame, song_means: DataFrame, user_means: DataFrame,

@@ -21,13 +21,23 @@ from encore.operators.ordering import ordered_values
 from encore.sources.tables import materialize
 
 
-def build_dictionary(listens: DataFrame, id_col: str, code_col: str, path: str) -> DataFrame:
-    """Write and return ``(id_col, code_col, listens, plays)`` for every distinct id.
+def id_counts(listens: DataFrame, path: str) -> DataFrame:
+    """Listens and plays per user id and per song id, from one scan of the listens.
 
-    ``listens`` counts rows (copies included); ``plays`` sums ``listen_count``.
+    A grouping-sets aggregation counts both kinds in the same pass; the result
+    (one row per distinct id) is written with a ``kind`` column.
     """
-    counts = listens.groupBy(id_col).agg(F.count(F.lit(1)).alias("listens"),
-                                         F.sum("listen_count").alias("plays"))
+    counts = (listens.groupingSets([["user_id"], ["song_id"]], "user_id", "song_id")
+              .agg(F.count(F.lit(1)).alias("listens"), F.sum("listen_count").alias("plays"),
+                   F.grouping_id().alias("_set")))
+    kind = F.when(F.col("_set") == 1, F.lit("user")).otherwise(F.lit("song"))
+    table = counts.select(kind.alias("kind"),
+                          F.coalesce("user_id", "song_id").alias("id"), "listens", "plays")
+    return materialize(table, path)
+
+
+def rank_counts(counts: DataFrame, id_col: str, code_col: str, path: str) -> DataFrame:
+    """Write and return ``(id_col, code_col, listens, plays)`` ranked into dense codes."""
     ranked = ordered_values(counts, [F.desc("listens"), F.asc(id_col)], "_position",
                             stage_path=f"{path}-staged", kind="row_number")
     table = ranked.select(id_col, (F.col("_position") - 1).cast("int").alias(code_col),
@@ -35,6 +45,16 @@ def build_dictionary(listens: DataFrame, id_col: str, code_col: str, path: str)
     return materialize(table, path)
 
 
+def build_dictionary(listens: DataFrame, id_col: str, code_col: str, path: str) -> DataFrame:
+    """Write and return ``(id_col, code_col, listens, plays)`` for every distinct id.
+
+    ``listens`` counts rows (copies included); ``plays`` sums ``listen_count``.
+    """
+    counts = listens.groupBy(id_col).agg(F.count(F.lit(1)).alias("listens"),
+                                         F.sum("listen_count").alias("plays"))
+    return rank_counts(counts, id_col, code_col, path)
+
+
 def fit_catalogue_dictionary(catalogue: DataFrame, path: str) -> DataFrame:
     """Codes fitted on catalogue song ids alone, ranked by catalogue rows."""
     counts = catalogue.groupBy("song_id").agg(F.count(F.lit(1)).alias("entries"))
@@ -48,8 +68,8 @@ def fit_catalogue_dictionary(catalogue: DataFrame, path: str) -> DataFrame:
 class Dictionaries:
     """The user and song dictionaries of one listens table, each built on first use.
 
-    Both are written tables in ``folder``; a job that needs only one kind never
-    builds the other.
+    Both kinds are counted in one scan of the listens; each dictionary is ranked
+    and written to ``folder`` when first needed.
     """
 
     def __init__(self, listens: DataFrame | None, folder: str,
@@ -58,6 +78,7 @@ class Dictionaries:
         self.folder = folder
         self._users = users
         self._songs = songs
+        self._id_counts: DataFrame | None = None
 
     @classmethod
     def build(cls, listens: DataFrame, folder: str) -> "Dictionaries":
@@ -68,20 +89,26 @@ class Dictionaries:
         return cls(None, folder, spark.read.parquet(f"{folder}/user_dictionary"),
                    spark.read.parquet(f"{folder}/song_dictionary"))
 
+    def _counts(self, kind: str, id_col: str) -> DataFrame:
+        if self._id_counts is None:
+            self._id_counts = id_counts(self._listens, f"{self.folder}/id_counts")
+        return (self._id_counts.where(F.col("kind") == kind)
+                .select(F.col("id").alias(id_col), "listens", "plays"))
+
     @property
     def users(self) -> DataFrame:
         """``user_id, newuserid, listens, plays``."""
         if self._users is None:
-            self._users = build_dictionary(self._listens, "user_id", "newuserid",
-                                           f"{self.folder}/user_dictionary")
+            self._users = rank_counts(self._counts("user", "user_id"), "user_id", "newuserid",
+                                      f"{self.folder}/user_dictionary")
         return self._users
 
     @property
     def songs(self) -> DataFrame:
         """``song_id, newsongid, listens, plays``."""
         if self._songs is None:
-            self._songs = build_dictionary(self._listens, "song_id", "newsongid",
-                                           f"{self.folder}/song_dictionary")
+            self._songs = rank_counts(self._counts("song", "song_id"), "song_id", "newsongid",
+                                      f"{self.folder}/song_dictionary")
         return self._songs
 
     def covering(self) -> DataFrame:

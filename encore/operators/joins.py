@@ -20,13 +20,24 @@ def broadcast_limit(df: DataFrame) -> int:
                                         str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
+
+
+def row_count(dim: DataFrame) -> int:
+    """Rows of ``dim``, counted once per distinct plan in a session.
 
     Meant for written tables, whose count comes from file metadata.
     """
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = dim.count()
+    return _ROW_COUNTS[key]
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows."""
     limit = broadcast_limit(dim) if max_rows is None else max_rows
-    return dim.count() <= limit
+    return row_count(dim) <= limit
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",

@@ -28,15 +28,16 @@ def fit_als(training: DataFrame, user_col: str = "newuserid", item_col: str = "n
             blocks: int | None = None, **settings) -> ALSModel:
     """Fit explicit-feedback ALS on ``(user, item, rating)`` rows.
 
-    ``blocks`` sets the user and item block counts (MLlib's unit of parallelism);
-    by default MLlib's own default is kept.
+    ``blocks`` sets the user and item block counts, MLlib's unit of parallelism
+    in every iteration; by default it follows the cluster's default parallelism,
+    so each core solves one block.
     """
     params = {**ALS_SETTINGS, **settings}
     als = ALS(userCol=user_col, itemCol=item_col, ratingCol=rating_col,
               implicitPrefs=False, nonnegative=False, coldStartStrategy="nan",
               seed=seed, **params)
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    blocks = blocks or training.sparkSession.sparkContext.defaultParallelism
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(training.select(user_col, item_col, rating_col))
 
 

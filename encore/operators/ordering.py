@@ -44,7 +44,13 @@ def ordered_values(df: DataFrame, order: Sequence[Column], out: str, stage_path:
     ranged = (df.repartitionByRange(n, *group_cols, *order)
                 .withColumn(_PART, F.spark_partition_id()))
     local_window = Window.partitionBy(_PART, *group).orderBy(*order)
-    if kind == "row_number":
+    if kind == "row_number" and not group:
+        # A global order: number rows inside each sorted range partition directly;
+        # the id's low 33 bits are the row's index within its partition.
+        index = F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
+        ranged = ranged.sortWithinPartitions(*order)
+        local, weight = index + 1, F.lit(1)
+    elif kind == "row_number":
         local, weight = F.row_number().over(local_window), F.lit(1)
     elif kind == "rank":
         local, weight = F.rank().over(local_window), F.lit(1)

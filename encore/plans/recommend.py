@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.operators import model as als
-from encore.operators.blend import blend, with_global_baseline
+from encore.operators.blend import baseline_tables, blend, with_global_baseline
 from encore.operators.joins import join_dimension
 from encore.operators.listens import union_events
 from encore.operators.ranking import top_ranked_per_user
@@ -184,15 +184,11 @@ def holdout_blend_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = ListenContext.open(spark, tables_dir, "holdout_blend_evaluation")
     model = fit_training(ctx)
     training = ctx.training
-    song_means = materialize(training.groupBy("newsongid").agg(F.avg("listen_count").alias("songavg")),
-                             f"{ctx.folder}/training_song_means")
-    user_means = materialize(training.groupBy("newuserid").agg(F.avg("listen_count").alias("useravg")),
-                             f"{ctx.folder}/training_user_means")
-    mu = training.select(F.avg("listen_count")).scalar()
+    base = baseline_tables(training, f"{ctx.folder}/training_baselines")
     train_rows = training.select("tid", "newuserid", "newsongid", "listen_count",
                                  F.lit(None).cast("float").alias("prediction"))
     rows = train_rows.unionByName(scored_test(ctx, model))
-    based = with_global_baseline(rows, song_means, user_means, mu, how="left")
+    based = with_global_baseline(rows, base.song_means, base.user_means, base.mu, how="left")
     return based.select("tid", "newuserid", "newsongid", "listen_count", "GlobalBaseline",
                         "prediction",
                         (F.col("GlobalBaseline") + F.col("prediction").cast("double")
@@ -202,14 +198,9 @@ def holdout_blend_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out RMSE of the global baseline learnt from training listens alone."""
     ctx = ListenContext.open(spark, tables_dir, "holdout_baseline_rmse")
-    training = ctx.training
-    song_means = materialize(training.groupBy("newsongid").agg(F.avg("listen_count").alias("songavg")),
-                             f"{ctx.folder}/training_song_means")
-    user_means = materialize(training.groupBy("newuserid").agg(F.avg("listen_count").alias("useravg")),
-                             f"{ctx.folder}/training_user_means")
-    mu = training.select(F.avg("listen_count")).scalar()
+    base = baseline_tables(ctx.training, f"{ctx.folder}/training_baselines")
     test = ctx.test.select("newuserid", "newsongid", "listen_count")
-    based = with_global_baseline(test, song_means, user_means, mu, how="left")
+    based = with_global_baseline(test, base.song_means, base.user_means, base.mu, how="left")
     scored = F.col("GlobalBaseline").isNotNull()
     err = F.when(scored, F.pow(F.col("GlobalBaseline") - F.col("listen_count"), 2))
     return based.agg(F.sqrt(F.avg(err)).alias("rmse"),
