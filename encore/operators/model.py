@@ -1,8 +1,8 @@
 """The collaborative-filtering model: explicit-feedback ALS from MLlib.
 
-Play counts are used as explicit ratings.  Settings follow the recommender's
-original workload (rank 10, 5 iterations, regularisation 0.1) with a fixed seed;
-an unseen user or song scores NaN.  Fitting, scoring and top-k recommendation
+Play counts are used as explicit ratings.  The recommender's settings are rank
+10, 5 iterations and regularisation 0.1, with a fixed seed; an unseen user or
+song scores NaN.  Fitting, scoring and top-k recommendation
 are MLlib's distributed, block-partitioned implementations.
 
 Models are kept in a versioned :class:`ModelStore`: each fit is saved to a new
@@ -53,6 +53,13 @@ def score(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs)
 
 
+def fill_missing_predictions(scored: DataFrame, column: str = "prediction",
+                             value: float = 0.0) -> DataFrame:
+    """Replace a null or NaN score by ``value`` in ``column`` only; ids are never touched."""
+    filled = F.coalesce(F.nanvl(F.col(column), F.lit(value)), F.lit(value))
+    return scored.withColumn(column, filled.cast(scored.schema[column].dataType))
+
+
 def recommend_for_users(model: ALSModel, k: int = 20) -> DataFrame:
     """Per trained user, its ``k`` best songs as ``array<struct<newsongid, rating>>``."""
     return model.recommendForAllUsers(k)
@@ -74,8 +81,8 @@ def rmse(scored: DataFrame, label: str = "listen_count", prediction: str = "pred
          missing_as_zero: bool = True, rows_name: str = "test_rows") -> DataFrame:
     """One row: root mean squared error and the number of rows it covers.
 
-    With ``missing_as_zero`` a NaN or null prediction counts as 0 (the original
-    job's report); otherwise such rows are left out.  No rows gives a null rmse.
+    With ``missing_as_zero`` a NaN or null prediction counts as 0 (the held-out
+    error the recommender reports); otherwise such rows are left out.  No rows gives a null rmse.
     """
     p = F.col(prediction).cast("double")
     if missing_as_zero:

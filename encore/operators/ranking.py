@@ -53,6 +53,11 @@ def top_n_per_user(candidates: DataFrame, score: str, n: int = 10, user: str = "
             .withColumn("position", F.col("position").cast("int")))
 
 
+def for_user(rows: DataFrame, user_code: int, user: str = "newuserid") -> DataFrame:
+    """The rows of one user; the equality filter reaches the scan of stored tables."""
+    return rows.where(F.col(user) == F.lit(user_code))
+
+
 def top_n_for_user(candidates: DataFrame, user_code: int, score: str, n: int = 10,
                    user: str = "newuserid", item: str = "newsongid") -> DataFrame:
     """One user's best ``n`` candidates with their ``position`` (1 to ``n``).
@@ -60,7 +65,7 @@ def top_n_for_user(candidates: DataFrame, user_code: int, score: str, n: int = 1
     The filter on the user is pushed to the scan; ``limit`` after the sort is a
     bounded top-k (``TakeOrderedAndProject``).
     """
-    rows = (candidates.where(F.col(user) == F.lit(user_code))
+    rows = (for_user(candidates, user_code, user)
             .orderBy(rounded(score).desc(), F.col(item).asc())
             .limit(n))
     w = Window.orderBy(rounded(score).desc(), F.col(item).asc())

@@ -2,7 +2,8 @@
 
 A collection is addressed by a data source format and its options, so the same
 code reads Parquet or JSON folders and, where its connector is installed, a
-document database (``format="mongodb"`` with ``database``/``collection`` options).
+document database (the connector's format name with its database and
+collection options).
 """
 
 from __future__ import annotations

@@ -79,6 +79,13 @@ def test_rmse_fill_and_drop(spark):
     assert empty.rmse is None and empty.test_rows == 0
 
 
+def test_fill_touches_only_the_score(spark):
+    scored = spark.createDataFrame([(None, 1, float("nan")), (2, None, 3.0)],
+                                   "newuserid int, newsongid int, prediction float")
+    rows = als.fill_missing_predictions(scored).collect()
+    assert [(r.newuserid, r.newsongid, r.prediction) for r in rows] == [(None, 1, 0.0), (2, None, 3.0)]
+
+
 def test_retrain_due():
     counts = [7, 6, 2, 20]
     before, decisions = 0, []
