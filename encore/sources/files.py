@@ -19,6 +19,9 @@ def _read_fixed_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("header", "true")
             .option("enforceSchema", "true")      # bind by position, ignore header names
             .option("mode", "PERMISSIVE")         # unparsable field -> null
+            # An unquoted empty field is null, a quoted "" an empty string; a null
+            # marker that never occurs in text keeps the two apart.
+            .option("nullValue", "\u0000")
             .option("encoding", "UTF-8")
             .option("multiLine", str(multi_line).lower())
             .option("escape", '"')
