@@ -15,6 +15,7 @@ from encore.operators import model as als
 from encore.operators.blend import baseline_tables, blend, with_global_baseline
 from encore.operators.joins import join_dimension
 from encore.operators.listens import union_events
+from encore.operators.catalogue import coded_first_entries
 from encore.operators.ranking import top_ranked_per_user
 from encore.plans.context import ListenContext
 from encore.plans.messages import decode_split
@@ -179,6 +180,17 @@ def next_three_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("newuserid", "newsongid", "FinalPredictions2", "rank")
 
 
+def next_three_songs_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next three songs per user with the title and artist of each song's first entry."""
+    ctx = ListenContext.open(spark, tables_dir, "next_three_songs_with_titles")
+    blended = blended_candidates(ctx, fit_training(ctx))
+    top = top_ranked_per_user(blended, "FinalPredictions2", k=TOP_SONGS)
+    titles = coded_first_entries(ctx.table("song_catalogue"), ctx.dictionaries.songs,
+                                 ["title", "artist_name"])
+    return (top.join(titles.select("newsongid", "title", "artist_name"), "newsongid", "left")
+            .select("newuserid", "newsongid", "rank", "FinalPredictions2", "title", "artist_name"))
+
+
 def holdout_blend_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listen with its training-only baseline; test listens also get score and blend."""
     ctx = ListenContext.open(spark, tables_dir, "holdout_blend_evaluation")

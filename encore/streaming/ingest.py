@@ -2,8 +2,9 @@
 
 A message counts once per ``(topic, partition, offset)``.  The stream drops
 redelivered copies with Spark's streaming deduplication (its state store keeps
-the keys seen; use the RocksDB provider at scale).  No watermark is set: every
-message counts however late it arrives.  Each micro-batch then writes its
+the keys seen; use the RocksDB provider at scale).  By default no watermark is
+set, so every message counts however late it arrives; a dedup horizon bounds
+the state for deployments that accept losing messages later than it.  Each micro-batch then writes its
 valid events to the event log and its invalid messages, with the reason, to the
 rejects log, both through exactly-once batch folders.
 """
@@ -41,9 +42,20 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def judged_stream(messages: DataFrame, allow_brackets: bool = True) -> DataFrame:
-    """Distinct messages with ``reason`` (null when valid) and decoded event columns."""
-    distinct = messages.dropDuplicates(MESSAGE_KEY)
+def judged_stream(messages: DataFrame, allow_brackets: bool = True,
+                  dedup_horizon: str | None = None) -> DataFrame:
+    """Distinct messages with ``reason`` (null when valid) and decoded event columns.
+
+    By default every message key ever seen stays in the state store, so a copy
+    is dropped however late it comes.  ``dedup_horizon`` (e.g. ``"1 day"``)
+    instead keeps keys only that long past the message-time watermark, which
+    bounds state but drops messages arriving later than the horizon.
+    """
+    if dedup_horizon:
+        distinct = (messages.withWatermark("msg_time", dedup_horizon)
+                    .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+    else:
+        distinct = messages.dropDuplicates(MESSAGE_KEY)
     return distinct.select(*MESSAGE_KEY, "value", "msg_time",
                            reject_reason("value", allow_brackets).alias("reason"),
                            *decode_fields("value", allow_brackets))
@@ -84,9 +96,10 @@ def apply_trigger(writer, trigger: dict | None):
 
 
 def start_ingest(messages: DataFrame, log: EventLog, trigger: dict | None = None,
-                 allow_brackets: bool = True, name: str = "ingest") -> StreamingQuery:
+                 allow_brackets: bool = True, name: str = "ingest",
+                 dedup_horizon: str | None = None) -> StreamingQuery:
     """Start appending valid events to ``log.events`` and rejects to ``log.rejects``."""
-    judged = judged_stream(messages, allow_brackets)
+    judged = judged_stream(messages, allow_brackets, dedup_horizon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

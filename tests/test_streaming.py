@@ -101,3 +101,13 @@ def test_scoring_picks_up_new_model(spark, tmp_path):
     assert scored[0] == als.score(first, pair.select(F.lit(1).alias("newuserid"),
                                                      F.lit(2).alias("newsongid"))).first().prediction
     assert scored[1] != scored[1]   # unseen user 99 scores NaN
+
+
+def test_bounded_dedup_horizon_drops_copies_within_it(spark, tmp_path):
+    topic = tmp_path / "topic"
+    write_segment(topic, "a", [(0, "1,2,3.0,10", 0), (1, "1,2,3.0,11", 30)])
+    write_segment(topic, "b", [(0, "1,2,3.0,10", 0), (2, "1,2,3.0,12", 60)])
+    log = EventLog(run_folder(spark, "horizon_test"))
+    source = read_message_folder_stream(spark, str(topic), max_files_per_trigger=1)
+    drain(start_ingest(source, log, dedup_horizon="1 hour"))
+    assert sorted(r.offset for r in log.read_events(spark).collect()) == [0, 1, 2]
