@@ -38,11 +38,23 @@ def song_details(song_codes: DataFrame, coded_catalogue: DataFrame) -> DataFrame
 
 
 def outer_join_catalogue(scored: DataFrame, coded_catalogue: DataFrame) -> DataFrame:
-    """Scored pairs and catalogue entries matched on code; unmatched rows of both sides kept."""
+    """Scored pairs and catalogue entries matched on code; unmatched rows of both sides kept.
+
+    Equal to a full outer join, planned as two skew-safe parts: every scored
+    pair left-joined to its entries (a size-checked broadcast, or a shuffle join
+    whose skewed partitions adaptive execution splits; a full outer join gets
+    neither), plus the entries whose code no pair carries, found with an anti
+    join against the distinct codes of the pairs.
+    """
     entries = coded_catalogue.select("newsongid", "mid", "title")
-    return (scored.select("newsongid", "newuserid", "FinalPredictions2")
-            .join(entries, on="newsongid", how="full_outer")
-            .select("newsongid", "newuserid", "FinalPredictions2", "mid", "title"))
+    pairs = scored.select("newsongid", "newuserid", "FinalPredictions2")
+    matched = join_dimension(pairs, entries, on="newsongid", how="left")
+    codes = pairs.select("newsongid").distinct()
+    unmatched = entries.join(codes, on="newsongid", how="left_anti").select(
+        "newsongid", F.lit(None).cast("int").alias("newuserid"),
+        F.lit(None).cast("double").alias("FinalPredictions2"), "mid", "title")
+    return (matched.select("newsongid", "newuserid", "FinalPredictions2", "mid", "title")
+            .unionByName(unmatched))
 
 
 def top_played_songs(listens: DataFrame, catalogue: DataFrame, n: int = 100) -> DataFrame:
