@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.operators.joins import join_dimension
 from encore.operators.ordering import ordered_values
-from encore.sources.tables import materialize
+from encore.sources.tables import materialize, write_table
 
 
 def id_counts(listens: DataFrame, path: str) -> DataFrame:
@@ -45,6 +45,23 @@ def rank_counts(counts: DataFrame, id_col: str, code_col: str, path: str) -> Dat
     return materialize(table, path)
 
 
+def rank_all_kinds(counts: DataFrame, path: str) -> DataFrame:
+    """Dense codes for every kind of id in one ordered pass, written partitioned by kind.
+
+    Rows are numbered along ``(kind, listens desc, id)``; each kind's codes start
+    at 0 by subtracting the kind's first position (a table of one row per kind,
+    broadcast on that bound).
+    """
+    ranked = ordered_values(counts, [F.asc("kind"), F.desc("listens"), F.asc("id")],
+                            "_position", stage_path=f"{path}-staged", kind="row_number")
+    firsts = ranked.groupBy("kind").agg(F.min("_position").alias("_first"))
+    coded = ranked.join(F.broadcast(firsts), on="kind").select(
+        "kind", "id", (F.col("_position") - F.col("_first")).cast("int").alias("code"),
+        "listens", "plays")
+    write_table(coded, path, partition_by=["kind"])
+    return counts.sparkSession.read.parquet(path)
+
+
 def build_dictionary(listens: DataFrame, id_col: str, code_col: str, path: str) -> DataFrame:
     """Write and return ``(id_col, code_col, listens, plays)`` for every distinct id.
 
@@ -68,8 +85,8 @@ def fit_catalogue_dictionary(catalogue: DataFrame, path: str) -> DataFrame:
 class Dictionaries:
     """The user and song dictionaries of one listens table, each built on first use.
 
-    Both kinds are counted in one scan of the listens; each dictionary is ranked
-    and written to ``folder`` when first needed.
+    Both kinds are counted in one scan of the listens and ranked in one ordered
+    pass, into one table partitioned by ``kind`` in ``folder``, when first needed.
     """
 
     def __init__(self, listens: DataFrame | None, folder: str,
@@ -78,7 +95,7 @@ class Dictionaries:
         self.folder = folder
         self._users = users
         self._songs = songs
-        self._id_counts: DataFrame | None = None
+        self._all: DataFrame | None = None
 
     @classmethod
     def build(cls, listens: DataFrame, folder: str) -> "Dictionaries":
@@ -86,29 +103,32 @@ class Dictionaries:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Dictionaries":
-        return cls(None, folder, spark.read.parquet(f"{folder}/user_dictionary"),
-                   spark.read.parquet(f"{folder}/song_dictionary"))
-
-    def _counts(self, kind: str, id_col: str) -> DataFrame:
-        if self._id_counts is None:
-            self._id_counts = id_counts(self._listens, f"{self.folder}/id_counts")
-        return (self._id_counts.where(F.col("kind") == kind)
-                .select(F.col("id").alias(id_col), "listens", "plays"))
+        """The dictionaries a previous build wrote to ``folder``."""
+        loaded = cls(None, folder)
+        loaded._all = spark.read.parquet(f"{folder}/dictionary")
+        return loaded
+
+    def _coded(self, kind: str, id_col: str, code_col: str) -> DataFrame:
+        if self._all is None:
+            counts = id_counts(self._listens, f"{self.folder}/id_counts")
+            self._all = rank_all_kinds(counts, f"{self.folder}/dictionary")
+        # The filter on the partition column reads only this kind's files.
+        return (self._all.where(F.col("kind") == kind)
+                .select(F.col("id").alias(id_col), F.col("code").alias(code_col),
+                        "listens", "plays"))
 
     @property
     def users(self) -> DataFrame:
         """``user_id, newuserid, listens, plays``."""
         if self._users is None:
-            self._users = rank_counts(self._counts("user", "user_id"), "user_id", "newuserid",
-                                      f"{self.folder}/user_dictionary")
+            self._users = self._coded("user", "user_id", "newuserid")
         return self._users
 
     @property
     def songs(self) -> DataFrame:
         """``song_id, newsongid, listens, plays``."""
         if self._songs is None:
-            self._songs = rank_counts(self._counts("song", "song_id"), "song_id", "newsongid",
-                                      f"{self.folder}/song_dictionary")
+            self._songs = self._coded("song", "song_id", "newsongid")
         return self._songs
 
     def covering(self) -> DataFrame:

@@ -24,8 +24,8 @@ def test_prepare_writes_rejects_and_catalogue(spark):
     expected = batch.index_catalogue(spark, ODD)
     assert sorted(map(tuple, stored.select(*expected.columns).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
-    users = spark.read.parquet(f"{out}/user_dictionary")
-    assert users.select(F.max("newuserid")).first()[0] == users.count() - 1
+    users = spark.read.parquet(f"{out}/dictionary").where("kind = 'user'")
+    assert users.select(F.max("code")).first()[0] == users.count() - 1
 
 
 def test_decode_rejects_equal_quarantine(spark):
