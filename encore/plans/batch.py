@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.operators import catalogue as cat
-from encore.operators import stats
+from encore.operators import ranking, stats
 from encore.operators.dictionary import Dictionaries, fit_catalogue_dictionary
 from encore.operators.joins import join_dimension
 from encore.operators.listens import rejected_listens, union_events, with_split
@@ -169,6 +169,24 @@ def join_listens_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "songlistensum", "songavg", "avgsongdiff")
 
 
+def user_song_affinity(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Each user's ``n`` most played songs with the share of the user's plays they take.
+
+    Flags single-song listeners before recommending to them.  Plays are summed
+    per (user, song) and per user with partial aggregation; the top ``n`` per user
+    is a row-number filter that Spark limits inside each task before the shuffle.
+    Ties on plays are broken by song code; the share is null when the user's
+    plays sum to zero.
+    """
+    ctx = ListenContext.open(spark, tables_dir, "user_song_affinity")
+    pairs = ctx.coded.groupBy("newuserid", "newsongid").agg(F.sum("listen_count").alias("plays"))
+    top = ranking.top_n_per_user(pairs, "plays", n)
+    totals = ctx.user_stats.select("newuserid", F.col("userlistensum").alias("user_plays"))
+    joined = join_dimension(top, totals, on="newuserid")
+    return joined.select("newuserid", "position", "newsongid", "plays",
+                         F.try_divide(F.col("plays"), F.col("user_plays")).alias("share"))
+
+
 def approx_song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = ListenContext.open(spark, tables_dir, "approx_song_listeners")
     return stats.approx_listeners(ctx.listens)
