@@ -61,7 +61,14 @@ def fill_missing_predictions(scored: DataFrame, column: str = "prediction",
 
 
 def recommend_for_users(model: ALSModel, k: int = 20) -> DataFrame:
-    """Per trained user, its ``k`` best songs as ``array<struct<newsongid, rating>>``."""
+    """Per trained user, its ``k`` best songs as ``array<struct<newsongid, rating>>``.
+
+    Exact top-k needs every user-song score.  MLlib groups the factors into
+    blocks, pairs user blocks with song blocks (the plan's only Cartesian
+    product, over blocks rather than rows), scores each pair of blocks with a
+    matrix product and keeps only the best ``k`` per user of every block, so no
+    all-pairs table is ever formed.
+    """
     return model.recommendForAllUsers(k)
 
 
