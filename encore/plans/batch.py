@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from encore.operators import catalogue as cat
 from encore.operators import ranking, stats
-from encore.operators.dictionary import Dictionaries, fit_catalogue_dictionary
+from encore.operators.dictionary import fit_catalogue_dictionary
 from encore.operators.joins import join_dimension
 from encore.operators.listens import rejected_listens, union_events, with_split
 from encore.plans.context import ListenContext

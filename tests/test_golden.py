@@ -1,10 +1,8 @@
 """A small hand-checked listening history: codes, statistics, blends, ranks, errors."""
 
-import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from encore.operators import model as als
 from encore.operators import ranking, stats
