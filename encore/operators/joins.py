@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_limit(df: DataFrame) -> int:
+    """Row limit for broadcasting a dimension in this session."""
     return int(df.sparkSession.conf.get("encore.broadcast.maxRows",
                                         str(DEFAULT_BROADCAST_MAX_ROWS)))
 

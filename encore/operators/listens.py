@@ -21,6 +21,7 @@ TRAINING_PERCENT = 80
 
 
 def is_listen() -> Column:
+    """True for rows with a user id, a song id and a count."""
     return (F.col("user_id").isNotNull() & F.col("song_id").isNotNull()
             & F.col("listen_count").isNotNull())
 
@@ -50,6 +51,7 @@ def training_flag(tid: Column | str = "tid", seed: int = SPLIT_SEED,
 
 
 def with_split(df: DataFrame, seed: int = SPLIT_SEED, percent: int = TRAINING_PERCENT) -> DataFrame:
+    """``df`` with ``is_training`` from the hash split on ``tid``."""
     return df.withColumn("is_training", training_flag("tid", seed, percent))
 
 

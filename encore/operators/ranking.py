@@ -23,6 +23,7 @@ SCORE_DECIMALS = 6
 
 
 def rounded(score: str) -> F.Column:
+    """The score rounded to the decimals ranks compare."""
     return F.round(F.col(score), SCORE_DECIMALS)
 
 

@@ -33,10 +33,12 @@ def conform_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_listens_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The play counts bound by name to the fixed listens schema."""
     return conform(load_table(spark, tables_dir, "play_counts"), LISTENS)
 
 
 def load_catalogue_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The song catalogue bound by name to the fixed catalogue schema."""
     return conform(load_table(spark, tables_dir, "song_catalogue"), CATALOGUE)
 
 
@@ -121,38 +123,45 @@ def union_history_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 def listen_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: number of listens, total plays and the mean play count."""
     ctx = ListenContext.open(spark, tables_dir, "listen_totals")
     return stats.listen_totals(ctx.listens)
 
 
 def song_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song code: listens, plays, mean plays and offset from the global mean."""
     ctx = ListenContext.open(spark, tables_dir, "song_bias")
     return stats.song_bias(ctx.song_stats, ctx.mu)
 
 
 def user_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user code, in code order: listens, plays, mean plays and offset from the global mean."""
     ctx = ListenContext.open(spark, tables_dir, "user_bias")
     return stats.user_bias(ctx.user_stats, ctx.mu).orderBy("newuserid")
 
 
 def song_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song code: listen rows (``usercount``) and total plays (``popularsong``)."""
     ctx = ListenContext.open(spark, tables_dir, "song_popularity")
     return ctx.song_stats.select("newsongid", "usercount",
                                  F.col("songlistensum").alias("popularsong"))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user code: listen rows (``songcount``) and total plays."""
     ctx = ListenContext.open(spark, tables_dir, "user_activity")
     return ctx.user_stats.select("newuserid", "songcount",
                                  F.col("userlistensum").alias("total_listen_counts"))
 
 
 def listen_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct play count: how many listens carry it."""
     ctx = ListenContext.open(spark, tables_dir, "listen_count_histogram")
     return stats.listen_count_histogram(ctx.listens)
 
 
 def song_mean_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song code: listen rows and mean plays per listen."""
     ctx = ListenContext.open(spark, tables_dir, "song_mean_listens")
     return ctx.song_stats.select(
         "newsongid", "usercount",
@@ -188,10 +197,12 @@ def user_song_affinity(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
 
 
 def approx_song_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song id: estimated distinct listeners (HyperLogLog, about 1% error)."""
     ctx = ListenContext.open(spark, tables_dir, "approx_song_listeners")
     return stats.approx_listeners(ctx.listens)
 
 
 def top_songs_with_details(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` most played songs with title, artist and year of their first entry."""
     ctx = ListenContext.open(spark, tables_dir, "top_songs_with_details")
     return cat.top_played_songs(ctx.listens, ctx.table("song_catalogue"), n)

@@ -19,6 +19,7 @@ SCORE = "FinalPredictions2"
 
 
 def with_baseline(ctx: ListenContext, candidates: DataFrame) -> DataFrame:
+    """Candidates with song mean, user mean and global baseline attached."""
     return with_global_baseline(candidates, ctx.song_means, ctx.user_means, ctx.mu)
 
 
@@ -29,6 +30,7 @@ def global_baseline(ctx: ListenContext, candidates: DataFrame) -> DataFrame:
 
 
 def blended(ctx: ListenContext, candidates: DataFrame) -> DataFrame:
+    """Candidates with the baseline and both blends."""
     return blend(with_baseline(ctx, candidates), "predictions")
 
 
@@ -73,6 +75,7 @@ def recommended_codes(ctx: ListenContext, candidates: DataFrame, k: int = 3) ->
 
 
 def distinct_recommended_songs(ctx: ListenContext, candidates: DataFrame, k: int = 3) -> DataFrame:
+    """Songs ranked ``k`` or better by some user, with how many users."""
     return recommended_codes(ctx, candidates, k)
 
 

@@ -34,10 +34,12 @@ def with_verdict(messages: DataFrame, allow_brackets: bool = True) -> DataFrame:
 
 
 def valid_events(verdict: DataFrame) -> DataFrame:
+    """The decoded events of messages that passed every check."""
     return verdict.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def rejects(verdict: DataFrame) -> DataFrame:
+    """Messages that failed a check, with the first failing one."""
     return verdict.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
 
 
@@ -91,6 +93,7 @@ def message_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_events(spark: SparkSession, tables_dir: str, brackets: bool) -> DataFrame:
+    """Stored events with all four fields as message values."""
     stored = conform(load_table(spark, tables_dir, "stored_events"), EVENT_DOCUMENT)
     complete = stored.dropna(subset=["newuserid", "newsongid", "listen_count", "tid"])
     return complete.select("_id", encode_value("newuserid", "newsongid", "listen_count", "tid",

@@ -32,6 +32,7 @@ SCORED_COLUMNS = ["tid", "newuserid", "newsongid", "listen_count", "prediction"]
 
 
 def model_store(spark: SparkSession, name: str = MODEL_STORE) -> als.ModelStore:
+    """The session's versioned store of recommender models."""
     return als.ModelStore(spark, store_folder(spark, name))
 
 
@@ -44,6 +45,7 @@ def fit_training(ctx: ListenContext, publish: bool = False) -> ALSModel:
 
 
 def scored_test(ctx: ListenContext, model: ALSModel) -> DataFrame:
+    """Test listens with the model's score."""
     test = ctx.test.select("tid", "newuserid", "newsongid", "listen_count")
     return als.score(model, test).select(*SCORED_COLUMNS)
 
@@ -90,6 +92,7 @@ def evaluate_rmse_drop_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: test listens the model cannot score, and all test listens."""
     ctx = ListenContext.open(spark, tables_dir, "missing_prediction_audit")
     return missing_audit(ctx)
 

@@ -16,5 +16,6 @@ def reference_sql(job: str) -> str | None:
 
 
 def jobs_with_reference_sql() -> list[str]:
+    """Names of the jobs that have a reference SQL file."""
     folder = resources.files("encore.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

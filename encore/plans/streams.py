@@ -122,24 +122,28 @@ def stream_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_song_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-song events and plays: the stored log plus the stream."""
     totals = _running(spark, tables_dir, "stream_song_popularity", ["newsongid"])
     return totals.select("newsongid", F.col("events").alias("usercount"),
                          F.col("plays").alias("popularsong"))
 
 
 def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-user events and plays: the stored log plus the stream."""
     totals = _running(spark, tables_dir, "stream_user_activity", ["newuserid"])
     return totals.select("newuserid", F.col("events").alias("songcount"),
                          F.col("plays").alias("total_listen_counts"))
 
 
 def stream_listen_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running events per play count (null a group): the stored log plus the stream."""
     totals = _running(spark, tables_dir, "stream_listen_histogram", ["listen_count"])
     return totals.select("listen_count", F.col("events").alias("usercount"),
                          F.col("events").alias("songcount"))
 
 
 def stream_song_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-song events and mean plays: the stored log plus the stream."""
     totals = _running(spark, tables_dir, "stream_song_mean", ["newsongid"])
     return totals.select("newsongid", F.col("events").alias("usercount"),
                          F.try_divide(F.col("plays"), F.col("counted")).alias("songavg"))
@@ -159,17 +163,20 @@ def _windowed(spark: SparkSession, tables_dir: str, job: str, length: str, slide
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages per 200-second window of message time, sliding by 60 seconds."""
     totals = _windowed(spark, tables_dir, "stream_window_counts", "200 seconds", "60 seconds", [])
     return totals.select("window_start", "window_end", "events")
 
 
 def stream_sliding_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages per 200-second window of message time, sliding by 100 seconds."""
     totals = _windowed(spark, tables_dir, "stream_sliding_window_counts", "200 seconds",
                        "100 seconds", [])
     return totals.select("window_start", "window_end", "events")
 
 
 def stream_windowed_song_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 200-second window (sliding by 100 s) and song: events and plays."""
     totals = _windowed(spark, tables_dir, "stream_windowed_song_popularity", "200 seconds",
                        "100 seconds", ["newsongid"])
     return totals.select("window_start", "newsongid", F.col("events").alias("usercount"),
@@ -177,6 +184,7 @@ def stream_windowed_song_popularity(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_windowed_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 200-second window (sliding by 100 s) and user: events and plays."""
     totals = _windowed(spark, tables_dir, "stream_windowed_user_activity", "200 seconds",
                        "100 seconds", ["newuserid"])
     return totals.select("window_start", "newuserid", F.col("events").alias("songcount"),

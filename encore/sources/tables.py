@@ -19,6 +19,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table from ``path``."""
     return spark.read.parquet(path)
 
 

@@ -62,6 +62,7 @@ def judged_stream(messages: DataFrame, allow_brackets: bool = True,
 
 
 def valid_events(judged: DataFrame, with_time: bool = False) -> DataFrame:
+    """Events of the messages that passed every check (with ``msg_time`` if asked)."""
     schema = TIMED_EVENT_SCHEMA if with_time else EVENT_LOG_SCHEMA
     return judged.where(F.col("reason").isNull()).select(*schema.fieldNames())
 

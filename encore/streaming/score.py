@@ -78,12 +78,12 @@ def start_retraining(messages: DataFrame, log: EventLog, history: DataFrame,
     """
     spark = messages.sparkSession
     judged = judged_stream(messages)
+    stored_count = stored.count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = valid_events(batch)
         write_batch(events, log.events, batch_id)
         logged = spark.read.parquet(log.events)
-        stored_count = stored.count()
         after = stored_count + logged.count()
         before = after - logged.where(F.col("batch_id") == batch_id).count()
         if not retrain_due(before, after, every):
@@ -107,4 +107,5 @@ def latest_recommendations(log: EventLog, spark) -> DataFrame:
 
 
 def read_scored(log: EventLog, spark, schema) -> DataFrame:
+    """Every scored event the scoring stream has written."""
     return read_log(spark, f"{log.root}/scored", schema)

@@ -26,6 +26,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to its own folder."""
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, root, batch_id)
     return write

@@ -33,6 +33,7 @@ def partial_totals(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def totals_schema(keys_schema: Sequence[T.StructField]) -> T.StructType:
+    """Schema of a totals table: the keys, then events, plays and counted."""
     return T.StructType(list(keys_schema) + [
         T.StructField("events", T.LongType()), T.StructField("plays", T.DoubleType()),
         T.StructField("counted", T.LongType())])
@@ -73,6 +74,7 @@ def start_window_totals(events: DataFrame, length: str, slide: str, keys: Sequen
 
 
 def window_totals(spark: SparkSession, sink: str, keys_schema: Sequence[T.StructField]) -> DataFrame:
+    """Current per-window (and key) totals of a windowed update log."""
     keys = ["window_start", "window_end"] + [f.name for f in keys_schema]
     fields = [T.StructField("window_start", T.TimestampType()),
               T.StructField("window_end", T.TimestampType())] + list(keys_schema)
