@@ -1,10 +1,13 @@
 """Streaming ingest: decode listen messages and append them to the event log.
 
-A message counts once per ``(topic, partition, offset)``.  The stream drops
-redelivered copies with Spark's streaming deduplication (its state store keeps
-the keys seen; use the RocksDB provider at scale).  By default no watermark is
-set, so every message counts however late it arrives; a dedup horizon bounds
-the state for deployments that accept losing messages later than it.  Each micro-batch then writes its
+A message counts once per ``(topic, partition, offset)``.  Streams that end in
+a micro-batch sink find first deliveries with a keyed streaming aggregation
+(:func:`first_deliveries`), which combines copies inside each task before the
+shuffle; streams feeding further aggregations use Spark's streaming
+deduplication (:func:`judged_stream`).  Either way the state store keeps the
+keys seen (use the RocksDB provider at scale).  By default no watermark is set,
+so every message counts however late it arrives; a dedup horizon bounds the
+state for deployments that accept losing messages later than it.  Each micro-batch then writes its
 valid events to the event log and its invalid messages, with the reason, to the
 rejects log, both through exactly-once batch folders.
 """
@@ -61,6 +64,32 @@ def judged_stream(messages: DataFrame, allow_brackets: bool = True,
                            *decode_fields("value", allow_brackets))
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per message key with the first and last micro-batch it was seen in.
+
+    A streaming aggregation rather than ``dropDuplicates``: copies of a message
+    are combined inside each task before the shuffle, so even a message whose
+    copies fill a large share of a batch costs one row per task.  Run in update
+    mode, a key is emitted in every batch that delivers it; its first delivery is
+    the batch where first and last seen agree (batch timestamps differ between
+    batches and are restored on replay).  Copies are identical, so any copy's
+    value is the message.
+    """
+    stamped = messages.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy(*MESSAGE_KEY).agg(
+        F.first("key").alias("key"), F.first("value").alias("value"),
+        F.first("msg_time").alias("msg_time"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+
+
+def judge_batch(batch: DataFrame, allow_brackets: bool = True) -> DataFrame:
+    """Within one micro-batch of :func:`first_deliveries`: new messages, judged and decoded."""
+    new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+    return new.select(*MESSAGE_KEY, "value", "msg_time",
+                      reject_reason("value", allow_brackets).alias("reason"),
+                      *decode_fields("value", allow_brackets))
+
+
 def valid_events(judged: DataFrame, with_time: bool = False) -> DataFrame:
     """Events of the messages that passed every check (with ``msg_time`` if asked)."""
     schema = TIMED_EVENT_SCHEMA if with_time else EVENT_LOG_SCHEMA
@@ -99,18 +128,28 @@ def apply_trigger(writer, trigger: dict | None):
 def start_ingest(messages: DataFrame, log: EventLog, trigger: dict | None = None,
                  allow_brackets: bool = True, name: str = "ingest",
                  dedup_horizon: str | None = None) -> StreamingQuery:
-    """Start appending valid events to ``log.events`` and rejects to ``log.rejects``."""
-    judged = judged_stream(messages, allow_brackets, dedup_horizon)
+    """Start appending valid events to ``log.events`` and rejects to ``log.rejects``.
+
+    Without a ``dedup_horizon`` copies are combined by :func:`first_deliveries`;
+    with one, keys older than the horizon are forgotten (see :func:`judged_stream`).
+    """
+    if dedup_horizon:
+        stream = judged_stream(messages, allow_brackets, dedup_horizon)
+        mode = "append"
+    else:
+        stream = first_deliveries(messages)
+        mode = "update"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(valid_events(batch), log.events, batch_id)
-        write_batch(batch.where(F.col("reason").isNotNull())
+        judged = batch if dedup_horizon else judge_batch(batch, allow_brackets)
+        judged.persist()
+        write_batch(valid_events(judged), log.events, batch_id)
+        write_batch(judged.where(F.col("reason").isNotNull())
                     .select(*REJECT_SCHEMA.fieldNames()), log.rejects, batch_id)
-        batch.unpersist()
+        judged.unpersist()
 
-    writer = judged.writeStream.foreachBatch(write).option(
-        "checkpointLocation", log.checkpoint(name))
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
+              .option("checkpointLocation", log.checkpoint(name)))
     return apply_trigger(writer, trigger).start()
 
 

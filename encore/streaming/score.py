@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators import model as als
 from encore.operators.listens import union_events
-from encore.streaming.ingest import EventLog, apply_trigger, judged_stream, valid_events
+from encore.streaming.ingest import (
+    EventLog, apply_trigger, first_deliveries, judge_batch, valid_events,
+)
 from encore.streaming.sinks import read_log, write_batch
 
 # A refit happens whenever the stored event count passes a multiple of this.
@@ -42,20 +44,20 @@ def start_scoring(messages: DataFrame, log: EventLog, store: als.ModelStore,
                   trigger: dict | None = None, name: str = "score") -> StreamingQuery:
     """Append events, their scores and the rejects of every micro-batch."""
     current = CurrentModel(store)
-    judged = judged_stream(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        events = valid_events(batch)
+        judged = judge_batch(batch)
+        judged.persist()
+        events = valid_events(judged)
         write_batch(events, log.events, batch_id)
-        write_batch(batch.where(F.col("reason").isNotNull())
+        write_batch(judged.where(F.col("reason").isNotNull())
                     .select("topic", "partition", "offset", "value", "reason"),
                     log.rejects, batch_id)
         write_batch(als.score(current.get(), events), f"{log.root}/scored", batch_id)
-        batch.unpersist()
+        judged.unpersist()
 
-    writer = judged.writeStream.foreachBatch(write).option("checkpointLocation",
-                                                           log.checkpoint(name))
+    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", log.checkpoint(name)))
     return apply_trigger(writer, trigger).start()
 
 
@@ -77,11 +79,10 @@ def start_retraining(messages: DataFrame, log: EventLog, history: DataFrame,
     neither the count nor the decision.
     """
     spark = messages.sparkSession
-    judged = judged_stream(messages)
     stored_count = stored.count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = valid_events(batch)
+        events = valid_events(judge_batch(batch))
         write_batch(events, log.events, batch_id)
         logged = spark.read.parquet(log.events)
         after = stored_count + logged.count()
@@ -94,8 +95,8 @@ def start_retraining(messages: DataFrame, log: EventLog, history: DataFrame,
         store.publish(model, note=f"retrained after batch {batch_id}")
         write_batch(als.recommend_for_users(model, k), f"{log.root}/recommendations", batch_id)
 
-    writer = judged.writeStream.foreachBatch(write).option("checkpointLocation",
-                                                           log.checkpoint(name))
+    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", log.checkpoint(name)))
     return apply_trigger(writer, trigger).start()
 
 
