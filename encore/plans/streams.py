@@ -22,9 +22,7 @@ from encore.sources.tables import load_table
 from encore.sources.topic import read_message_stream
 from encore.streaming import score as scoring
 from encore.streaming import stats
-from encore.streaming.ingest import (
-    EVENT_LOG_SCHEMA, EventLog, drain, judged_stream, start_ingest, valid_events,
-)
+from encore.streaming.ingest import EVENT_LOG_SCHEMA, EventLog, drain, start_ingest
 from encore.streaming.score import RETRAIN_EVERY
 
 INGEST_TRIGGER = {"processingTime": "1 minute"}
@@ -78,9 +76,8 @@ def stream_score_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = [scoring.start_scoring(read_message_stream(spark, source), log, model_store(spark))]
     # Running event count, song popularity and user activity, beside the scores.
     for name, keys in REPORTS.items():
-        events = valid_events(judged_stream(read_message_stream(spark, source)))
-        queries.append(stats.start_running_totals(events, keys, f"{log.root}/{name}",
-                                                  log.checkpoint(name)))
+        queries.append(stats.start_running_totals(read_message_stream(spark, source), keys,
+                                                  f"{log.root}/{name}", log.checkpoint(name)))
     for query in queries:
         drain(query)
     scored_schema = T.StructType(EVENT_LOG_SCHEMA.fields + [
@@ -107,9 +104,9 @@ def stream_retrain_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _running(spark: SparkSession, tables_dir: str, job: str, keys: list[str]) -> DataFrame:
     folder = run_folder(spark, job)
-    events = valid_events(judged_stream(read_message_stream(spark, table_source(tables_dir))))
+    messages = read_message_stream(spark, table_source(tables_dir))
     sink = f"{folder}/totals"
-    drain(stats.start_running_totals(events, keys, sink, f"{folder}/checkpoints/totals"))
+    drain(stats.start_running_totals(messages, keys, sink, f"{folder}/checkpoints/totals"))
     stored = _stored_events(spark, tables_dir)
     key_types = {"listen_count": T.DoubleType()}
     keys_schema = [T.StructField(k, key_types.get(k, CODE)) for k in keys]
@@ -154,10 +151,9 @@ def stream_song_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _windowed(spark: SparkSession, tables_dir: str, job: str, length: str, slide: str,
               keys: list[str]) -> DataFrame:
     folder = run_folder(spark, job)
-    judged = judged_stream(read_message_stream(spark, table_source(tables_dir)))
-    events = valid_events(judged, with_time=True)
+    messages = read_message_stream(spark, table_source(tables_dir))
     sink = f"{folder}/windows"
-    drain(stats.start_window_totals(events, length, slide, keys, sink,
+    drain(stats.start_window_totals(messages, length, slide, keys, sink,
                                     f"{folder}/checkpoints/windows"))
     return stats.window_totals(spark, sink, [T.StructField(k, CODE) for k in keys])
 

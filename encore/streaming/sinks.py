@@ -5,17 +5,17 @@ overwrite.  Spark replays a batch after a failure with the same id and the same
 data, so a replay replaces its own folder and never adds rows; together with the
 query checkpoint this makes the sink exactly-once without a transactional store.
 
-* An *append log* keeps every batch's rows (the event log, rejects).
-* An *update log* receives the changed rows of a stateful aggregation in update
-  mode; the current table is the latest row per key across batches.
+* An *append log* keeps every batch's rows (the event log, rejects, scores).
+* A *partials log* keeps each batch's partial totals; the current totals are
+  their sums per key (see :mod:`encore.streaming.stats`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,21 +38,3 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
         return spark.read.parquet(root).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
-
-
-def read_latest(spark: SparkSession, root: str, keys: Sequence[str],
-                schema: T.StructType) -> DataFrame:
-    """Current table of an update log: per key, the row of the latest batch.
-
-    ``schema`` lists the keys and the value columns.  Null keys form a group, as
-    in the aggregation that produced the rows.
-    """
-    values = [f for f in schema.fieldNames() if f not in keys]
-    try:
-        updates = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
-    grouped = updates.groupBy(*keys).agg(latest) if keys else updates.agg(latest)
-    return grouped.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]
-                          ).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

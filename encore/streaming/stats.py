@@ -1,15 +1,17 @@
-"""Running and windowed listening statistics over the event stream.
-
-Running statistics aggregate every valid event per key with Spark's stateful
-streaming aggregation in update mode; each micro-batch emits only the keys it
-changed, into an update log (see :mod:`encore.streaming.sinks`).  The current
-table is the latest row per key.  Totals of an existing event log are added
-once, by key, when the table is read, so the stream never re-reads the log.
-
-Windowed statistics group by ``window(msg_time, length, slide)``; windows start
-at multiples of the slide from the epoch.  Without a watermark every message
-counts however late it is, and state keeps every window: pass ``watermark`` to
-bound state on long-running streams, at the cost of dropping rows later than it.
+"""Running and windowed listening statistics over the message stream.
+
+Each micro-batch takes the messages delivered for the first time
+(:func:`encore.streaming.ingest.first_deliveries`, which combines copies before
+the shuffle), decodes them, and writes its *partial* totals per key (and per
+window) to its own batch folder (see :mod:`encore.streaming.sinks`).  The
+batch aggregation combines rows inside each task first, so a hot song or a hot
+window costs one row per task.  Current totals are the sums of the partials;
+totals of an existing event log are added once, by key, when they are read.
+
+The only streaming state is the set of message keys seen.  Windowed totals keep
+no state at all, so every message counts in its windows however late it is.
+Windows are ``window(msg_time, length, slide)``, starting at multiples of the
+slide from the epoch.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.streaming.ingest import apply_trigger
-from encore.streaming.sinks import batch_writer, read_latest
+from encore.streaming.ingest import apply_trigger, first_deliveries, judge_batch, valid_events
+from encore.streaming.sinks import read_log, write_batch
 
 PARTS = ["events", "plays", "counted"]
 
@@ -39,43 +41,56 @@ def totals_schema(keys_schema: Sequence[T.StructField]) -> T.StructType:
         T.StructField("counted", T.LongType())])
 
 
-def start_running_totals(events: DataFrame, keys: Sequence[str], sink: str, checkpoint: str,
+def sum_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up partial totals per key (null keys form a group)."""
+    summed = [F.sum(p).alias(p) for p in PARTS]
+    combined = partials.groupBy(*keys).agg(*summed) if keys else partials.agg(*summed)
+    return combined.withColumn("events", F.coalesce("events", F.lit(0)).cast("long"))
+
+
+def start_running_totals(messages: DataFrame, keys: Sequence[str], sink: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-key totals of a stream of valid events in the update log ``sink``."""
-    writer = (partial_totals(events, keys).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(sink)).option("checkpointLocation", checkpoint))
+    """Write each micro-batch's per-key totals of newly delivered valid events to ``sink``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(partial_totals(valid_events(judge_batch(batch)), keys), sink, batch_id)
+
+    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
 def running_totals(spark: SparkSession, sink: str, keys: Sequence[str],
                    keys_schema: Sequence[T.StructField], existing: DataFrame | None = None) -> DataFrame:
-    """Current totals: the streamed table plus the totals of an existing event log."""
-    streamed = read_latest(spark, sink, keys, totals_schema(keys_schema))
+    """Current totals: the streamed partials plus the totals of an existing event log."""
+    partials = read_log(spark, sink, totals_schema(keys_schema))
     if existing is not None:
-        streamed = streamed.unionByName(partial_totals(existing, keys))
-    summed = [F.sum(p).alias(p) for p in PARTS]
-    combined = streamed.groupBy(*keys).agg(*summed) if keys else streamed.agg(*summed)
-    return combined.withColumn("events", F.coalesce("events", F.lit(0)).cast("long"))
+        partials = partials.unionByName(partial_totals(existing, keys))
+    return sum_partials(partials, keys)
 
 
-def start_window_totals(events: DataFrame, length: str, slide: str, keys: Sequence[str],
-                        sink: str, checkpoint: str, trigger: dict | None = None,
-                        watermark: str | None = None) -> StreamingQuery:
-    """Per window (and key) totals of timed events, kept in the update log ``sink``."""
-    if watermark:
-        events = events.withWatermark("msg_time", watermark)
-    window = F.window("msg_time", length, slide)
-    grouped = partial_totals(events.withColumn("_window", window), ["_window", *keys])
-    flat = grouped.select(F.col("_window.start").alias("window_start"),
+def window_partials(events: DataFrame, length: str, slide: str, keys: Sequence[str]) -> DataFrame:
+    """Per window (and key) totals of timed events."""
+    grouped = partial_totals(events.withColumn("_window", F.window("msg_time", length, slide)),
+                             ["_window", *keys])
+    return grouped.select(F.col("_window.start").alias("window_start"),
                           F.col("_window.end").alias("window_end"), *keys, *PARTS)
-    writer = (flat.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+
+
+def start_window_totals(messages: DataFrame, length: str, slide: str, keys: Sequence[str],
+                        sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each micro-batch's per-window (and key) totals of new valid events to ``sink``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = valid_events(judge_batch(batch), with_time=True)
+        write_batch(window_partials(events, length, slide, keys), sink, batch_id)
+
+    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
 def window_totals(spark: SparkSession, sink: str, keys_schema: Sequence[T.StructField]) -> DataFrame:
-    """Current per-window (and key) totals of a windowed update log."""
+    """Current per-window (and key) totals: the sums of the written partials."""
     keys = ["window_start", "window_end"] + [f.name for f in keys_schema]
     fields = [T.StructField("window_start", T.TimestampType()),
               T.StructField("window_end", T.TimestampType())] + list(keys_schema)
-    return read_latest(spark, sink, keys, totals_schema(fields))
+    return sum_partials(read_log(spark, sink, totals_schema(fields)), keys)

@@ -10,7 +10,7 @@ from encore.operators import model as als
 from encore.session import run_folder
 from encore.sources.topic import read_message_folder_stream
 from encore.streaming import stats
-from encore.streaming.ingest import EventLog, drain, judged_stream, start_ingest, valid_events
+from encore.streaming.ingest import EventLog, drain, start_ingest
 from encore.streaming.score import start_scoring
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -55,10 +55,8 @@ def test_sliding_windows(spark, tmp_path):
     write_segment(topic, "a", [(0, "1,1,1.0,1", 0), (1, "1,1,1.0,2", 99)])
     write_segment(topic, "b", [(2, "1,1,1.0,3", 100), (3, "1,1,1.0,4", 250)])
     folder = run_folder(spark, "window_test")
-    events = valid_events(judged_stream(read_message_folder_stream(spark, str(topic),
-                                                                   max_files_per_trigger=1)),
-                          with_time=True)
-    drain(stats.start_window_totals(events, "200 seconds", "100 seconds", [], f"{folder}/w",
+    messages = read_message_folder_stream(spark, str(topic), max_files_per_trigger=1)
+    drain(stats.start_window_totals(messages, "200 seconds", "100 seconds", [], f"{folder}/w",
                                     f"{folder}/ck"))
     counts = {(r.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds(): r.events
               for r in stats.window_totals(spark, f"{folder}/w", []).collect()}
@@ -70,9 +68,8 @@ def test_running_totals_add_existing_log(spark, tmp_path):
     write_segment(topic, "a", [(0, "1,7,2.0,1", 0), (1, "2,7,3.0,2", 1)])
     write_segment(topic, "b", [(2, "1,8,5.0,3", 2), (0, "1,7,2.0,1", 0)])
     folder = run_folder(spark, "running_test")
-    events = valid_events(judged_stream(read_message_folder_stream(spark, str(topic),
-                                                                   max_files_per_trigger=1)))
-    drain(stats.start_running_totals(events, ["newsongid"], f"{folder}/t", f"{folder}/ck"))
+    messages = read_message_folder_stream(spark, str(topic), max_files_per_trigger=1)
+    drain(stats.start_running_totals(messages, ["newsongid"], f"{folder}/t", f"{folder}/ck"))
     existing = spark.createDataFrame([(9, 7, None, 4), (9, 9, 1.0, 5)],
                                      "newuserid int, newsongid int, listen_count double, tid bigint")
     totals = stats.running_totals(spark, f"{folder}/t", ["newsongid"],
