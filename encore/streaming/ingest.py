@@ -1,15 +1,14 @@
 """Streaming ingest: decode listen messages and append them to the event log.
 
-A message counts once per ``(topic, partition, offset)``.  Streams that end in
-a micro-batch sink find first deliveries with a keyed streaming aggregation
-(:func:`first_deliveries`), which combines copies inside each task before the
-shuffle; streams feeding further aggregations use Spark's streaming
-deduplication (:func:`judged_stream`).  Either way the state store keeps the
-keys seen (use the RocksDB provider at scale).  By default no watermark is set,
-so every message counts however late it arrives; a dedup horizon bounds the
-state for deployments that accept losing messages later than it.  Each micro-batch then writes its
-valid events to the event log and its invalid messages, with the reason, to the
-rejects log, both through exactly-once batch folders.
+A message counts once per ``(topic, partition, offset)``.  Streams find first
+deliveries with a keyed streaming aggregation (:func:`first_deliveries`), which
+combines copies inside each task before the shuffle; its state keeps the keys
+seen (use the RocksDB provider at scale).  No watermark is set, so every
+message counts however late it arrives.  An opt-in dedup horizon uses Spark's
+watermark deduplication instead (:func:`judged_stream`), bounding the state for
+deployments that accept losing messages later than it.  Each micro-batch then
+writes its valid events to the event log and its invalid messages, with the
+reason, to the rejects log, both through exactly-once batch folders.
 """
 
 from __future__ import annotations
