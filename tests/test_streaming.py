@@ -108,3 +108,22 @@ def test_bounded_dedup_horizon_drops_copies_within_it(spark, tmp_path):
     source = read_message_folder_stream(spark, str(topic), max_files_per_trigger=1)
     drain(start_ingest(source, log, dedup_horizon="1 hour"))
     assert sorted(r.offset for r in log.read_events(spark).collect()) == [0, 1, 2]
+
+
+def test_retrain_schedule_golden(spark, tmp_path):
+    from encore.plans.streams import retrain_schedule
+    tables = tmp_path / "tables"
+    # Made-up minute batches of 7, 6, 2 and 20 valid messages, plus one invalid and one copy.
+    rows, offset = [], 0
+    for minute, n in enumerate([7, 6, 2, 20]):
+        for i in range(n):
+            rows.append((offset, f"{i},{minute},1.0,{offset}", minute * 60 + i))
+            offset += 1
+    rows.append((offset, "bad", 30))
+    rows.append((0, "0,0,1.0,0", 0))
+    write_segment(tables, "listen_messages", rows)
+    spark.createDataFrame([], "_id string, newuserid double, newsongid double, listen_count double, tid bigint"
+                          ).write.parquet(str(tables / "stored_events.parquet"))
+    schedule = retrain_schedule(spark, str(tables)).orderBy("batch_start").collect()
+    assert [(r.events, r.total, r.retrain) for r in schedule] == [
+        (7, 7, False), (6, 13, True), (2, 15, False), (20, 35, True)]
