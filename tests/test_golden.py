@@ -99,3 +99,16 @@ def test_rank_rounds_scores(spark, tmp_path):
                                "newuserid int, newsongid int, s double")
     ranked = ranking.rank_per_user(df, "s", str(tmp_path / "staged"))
     assert {r.newsongid: r["rank"] for r in ranked.collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_catalogue_codes_shared_and_separate(ctx, spark):
+    from encore.operators.dictionary import fit_catalogue_dictionary
+    # Made-up catalogue listing s0 (never played) to s3; s4 is played but not listed.
+    catalogue = spark.createDataFrame(
+        [(10, "s0", "t0", None, "a0", 1999), (11, "s1", "t1", None, "a1", 2000),
+         (12, "s2", "t2", None, "a2", 0), (13, "s3", "t3", None, "a3", None)],
+        "mid bigint, song_id string, title string, release string, artist_name string, year int")
+    shared = {r.song_id: r.newsongid for r in ctx.dictionaries.encode_catalogue(catalogue).collect()}
+    assert shared == {"s0": None, "s1": 0, "s2": 1, "s3": 2}
+    separate = fit_catalogue_dictionary(catalogue, f"{ctx.folder}/catalogue_dictionary")
+    assert {r.song_id: r.newsongid for r in separate.collect()} == {"s0": 0, "s1": 1, "s2": 2, "s3": 3}
