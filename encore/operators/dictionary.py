@@ -20,6 +20,21 @@ from encore.operators.joins import join_dimension
 from encore.operators.ordering import ordered_values
 from encore.sources.tables import materialize, write_table
 
+# Ids per range partition when ranking a written table of counts; overridable
+# per session with spark.conf.set("encore.dictionary.rowsPerPartition", ...).
+ROWS_PER_PARTITION = 2_000_000
+
+
+def range_partitions(counts: DataFrame) -> int:
+    """Range partitions for ranking ``counts`` (a written table, counted from metadata).
+
+    Sized by the number of ids, so each ranking task holds a bounded number of
+    rows however large the dictionary grows.
+    """
+    per_partition = int(counts.sparkSession.conf.get("encore.dictionary.rowsPerPartition",
+                                                     str(ROWS_PER_PARTITION)))
+    return max(1, -(-counts.count() // per_partition))
+
 
 def id_counts(listens: DataFrame, path: str) -> DataFrame:
     """Listens and plays per user id and per song id, from one scan of the listens.
@@ -53,7 +68,8 @@ def rank_all_kinds(counts: DataFrame, path: str) -> DataFrame:
     broadcast on that bound).
     """
     ranked = ordered_values(counts, [F.asc("kind"), F.desc("listens"), F.asc("id")],
-                            "_position", stage_path=f"{path}-staged", kind="row_number")
+                            "_position", stage_path=f"{path}-staged", kind="row_number",
+                            partitions=range_partitions(counts))
     firsts = ranked.groupBy("kind").agg(F.min("_position").alias("_first"))
     coded = ranked.join(F.broadcast(firsts), on="kind").select(
         "kind", "id", (F.col("_position") - F.col("_first")).cast("int").alias("code"),

@@ -112,3 +112,17 @@ def test_catalogue_codes_shared_and_separate(ctx, spark):
     assert shared == {"s0": None, "s1": 0, "s2": 1, "s3": 2}
     separate = fit_catalogue_dictionary(catalogue, f"{ctx.folder}/catalogue_dictionary")
     assert {r.song_id: r.newsongid for r in separate.collect()} == {"s0": 0, "s1": 1, "s2": 2, "s3": 3}
+
+
+def test_dictionary_with_small_range_partitions(spark, ctx):
+    from encore.operators.dictionary import Dictionaries
+    # Force several ids per range partition boundary to exercise the carry.
+    spark.conf.set("encore.dictionary.rowsPerPartition", "2")
+    try:
+        dicts = Dictionaries.build(ctx.listens, run_folder(spark, "golden_small_ranges"))
+        users = {r.user_id: r.newuserid for r in dicts.users.collect()}
+        songs = {r.song_id: r.newsongid for r in dicts.songs.collect()}
+    finally:
+        spark.conf.unset("encore.dictionary.rowsPerPartition")
+    assert users == {"ua": 0, "ub": 1, "uc": 2, "ud": 3}
+    assert songs == {"s1": 0, "s2": 1, "s3": 2, "s4": 3}
