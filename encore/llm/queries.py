@@ -5,14 +5,53 @@ Each reads whole tables, runs one operator and derives the columns of its report
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from encore.llm.language import identify_language, train_profiles
 from encore.llm.packing import pack_documents
+from encore.llm.simhash import simhash_groups
 from encore.llm.token_counts import count_tokens
+from encore.llm.toxicity import learn_toxicity, score_toxicity
 from encore.llm.vocab import tokenizer_path
 from encore.sources.tables import load_table
 
 
+def _fold(folds: int) -> Column:
+    """Reproducible fold of a document, from 0 to ``folds`` - 1."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_profiles(spark: SparkSession, tables_dir: str) -> dict[str, list[int]]:
+    """Profiles learned from labelled documents outside the held-out fold 0 of 5."""
+    docs = load_table(spark, tables_dir, "documents")
+    return train_profiles(docs.where(_fold(5) != 0))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, and whether it was held out of training."""
+    docs = load_table(spark, tables_dir, "documents")
+    found = identify_language(docs, language_profiles(spark, tables_dir))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str):
+    """Model learned from labelled documents outside the held-out fold 2 of 4."""
+    labels = load_table(spark, tables_dir, "labels")
+    return learn_toxicity(load_table(spark, tables_dir, "documents"), labels.where(_fold(4) != 2))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether it was held out of training."""
+    scored = score_toxicity(load_table(spark, tables_dir, "documents"),
+                            toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash_groups(load_table(spark, tables_dir, "documents"))
+
+
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2048 tokens."""
     return pack_documents(load_table(spark, tables_dir, "documents"),
