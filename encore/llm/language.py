@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
+# Text in any learned language scores above 0.4; codes and numbers stay below this.
+LEAST_SCORE = 0.25
 # Training documents per language: a bounded sample, chosen by a hash of the id.
 DOCUMENTS_PER_LANGUAGE = 1_000
 # Letters profiled at a time, which bounds the memory of very long texts.
@@ -146,3 +148,16 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id_col: s
 
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(identify, f"`{id_col}` {kind}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text",
+                    least_score: float = LEAST_SCORE, size: int = PROFILE_SIZE) -> DataFrame:
+    """Rows of ``docs`` whose text is in a learned language; all columns stay."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Profiles(profiles, size)
+        for batch in batches:
+            found = (known.closest(t or "") for t in batch.column(text_col).to_pylist())
+            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in found],
+                                        pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from encore.llm.chat import conversation_digests, format_conversations
 from encore.llm.language import identify_language, train_profiles
 from encore.llm.packing import pack_documents
+from encore.llm.passages import repeated_passages
 from encore.llm.simhash import simhash_groups
 from encore.llm.token_counts import count_tokens
 from encore.llm.toxicity import learn_toxicity, score_toxicity
@@ -62,3 +64,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and exact tokens of every document, and whether it exceeds 2048 tokens."""
     return count_tokens(load_table(spark, tables_dir, "documents"),
                         tokenizer_path("word_bpe_49k.json"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence of a passage that repeats across documents."""
+    return repeated_passages(load_table(spark, tables_dir, "documents"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, with digests read back from the result."""
+    return conversation_digests(format_conversations(conversations))

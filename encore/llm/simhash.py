@@ -208,3 +208,14 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return prints.join(named, "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     shingle: int = SHINGLE_WORDS, most: int = MOST_BITS_APART) -> DataFrame:
+    """``docs`` without near-duplicates: the smallest id of every group stays.
+
+    Rows that share an id are one document and stay or go together; rows without an id stay.
+    """
+    groups = simhash_groups(docs, id_col, text_col, shingle, most)
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
+    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")

@@ -170,3 +170,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
 
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(score, f"`{id_col}` {kind}, score double, predicted int")
+
+
+def keep_harmless(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
+                  toxic_at: float = TOXIC_AT) -> DataFrame:
+    """Rows of ``docs`` that score below ``toxic_at``; all columns stay."""
+    if model is None:
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            savings = [model.savings(t or "", compressors) for t in batch.column(text_col).to_pylist()]
+            scores = model.scores(np.array(savings).reshape(-1, 2))
+            yield batch.filter(pa.array(scores < toxic_at))
+
+    return docs.mapInArrow(keep, docs.schema)
