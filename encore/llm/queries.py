@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from encore.llm.chat import conversation_digests, format_conversations
+from encore.llm.curves import nearest_neighbours
 from encore.llm.language import identify_language, train_profiles
 from encore.llm.packing import pack_documents
 from encore.llm.passages import repeated_passages
 from encore.llm.simhash import simhash_groups
 from encore.llm.token_counts import count_tokens
 from encore.llm.toxicity import learn_toxicity, score_toxicity
+from encore.llm.vector_groups import vector_groups
 from encore.llm.vocab import tokenizer_path
 from encore.sources.tables import load_table
 
@@ -74,3 +76,13 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted for training, with digests read back from the result."""
     return conversation_digests(format_conversations(conversations))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return nearest_neighbours(load_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return vector_groups(load_table(spark, tables_dir, "embeddings"))
