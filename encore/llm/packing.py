@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from encore.llm.vocab import byte_level_encoder, share_vocabulary
 from encore.session import run_folder
@@ -200,10 +201,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE
             yield pa.RecordBatch.from_arrays([*batch.columns, numbers, offsets],
                                              names=[*batch.schema.names, *places])
 
-    schema = stored.schema
-    for name in places:
-        schema = schema.add(name, "long")
-    return dealt.mapInArrow(place, schema)
+    return dealt.mapInArrow(place, StructType([*stored.schema, *(StructField(p, LongType()) for p in places)]))
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",

@@ -17,6 +17,7 @@ from encore.llm.token_counts import count_tokens
 from encore.llm.toxicity import learn_toxicity, score_toxicity
 from encore.llm.vector_groups import vector_groups
 from encore.llm.vocab import tokenizer_path
+from encore.llm.word_codec import decode_ids, encode_texts
 from encore.sources.tables import load_table
 
 
@@ -86,3 +87,13 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector."""
     return vector_groups(load_table(spark, tables_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = tokenizer_path("word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(load_table(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
