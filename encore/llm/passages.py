@@ -4,8 +4,8 @@ Texts are cut into short paragraphs at places their own words choose: where a sh
 hash is smaller than those around it.  A passage copied into the middle of another text
 is therefore cut alike in both.  Then:
 
-1. MinHash banding: paragraphs that agree on one of three pairs of minima collide, which
-   finds 95 % of pairs at a similarity of 0.8 and all exact repeats.
+1. MinHash banding: paragraphs that agree on one of two minima collide, which finds 96 %
+   of pairs at a similarity of 0.8 and all exact repeats.
 2. Each colliding paragraph is compared with the first of its group by the exact Jaccard
    similarity of their shingles.  Those that differ from it are grouped again, by one more
    minimum, until none is left, so a large group costs no pairs within it.
@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 LEAST_WORDS = 12
 # A paragraph starts at a shingle with the smallest hash of this many on either side.
 REACH = 4
-BANDS, BAND_ROWS = 3, 2
+BANDS, BAND_ROWS = 2, 1
 # Words hashed at a time.
 BLOCK_WORDS = 300_000
 
@@ -116,7 +116,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 "words": pa.array(found["words"].astype(np.int64)),
                 "keys": pa.ListArray.from_arrays(
                     np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32),
-                    pa.array(found["keys"].reshape(-1).view(np.int64))),
+                    pa.array((found["keys"] >> np.uint64(32)).astype(np.uint32).view(np.int32).reshape(-1))),
                 "shingles": pa.ListArray.from_arrays(
                     ends, pa.array((found["shingles"] >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
 
@@ -132,7 +132,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(cut, f"unit long, id {kind}, start long, words long, "
-                                  "keys array<long>, shingles array<int>")
+                                  "keys array<int>, shingles array<int>")
 
 
 def similar_paragraphs(units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -158,7 +158,7 @@ def similar_paragraphs(units: DataFrame, similarity: float = SIMILARITY) -> Data
         step += 1
         minimum = F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, F.lit(step))))
         rest = pairs.join(judged.where(~F.col("alike")), ["unit", "first"]).join(colliding, "unit")
-        rows = materialize(rest.select(F.xxhash64("key", minimum).alias("key"), "unit"),
+        rows = materialize(rest.select(F.hash("key", minimum).alias("key"), "unit"),
                            f"{folder}/rest{step}")
     if links is None:
         return rows.select(F.col("unit").alias("a"), F.col("unit").alias("b"))
