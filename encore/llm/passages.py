@@ -4,8 +4,9 @@ Texts are cut into short paragraphs at places their own words choose: where a sh
 hash is smaller than those around it.  A passage copied into the middle of another text
 is therefore cut alike in both.  Then:
 
-1. MinHash banding: paragraphs that agree on one of two minima collide, which finds 96 %
-   of pairs at a similarity of 0.8 and all exact repeats.
+1. MinHash banding: paragraphs that agree on one of two pairs of minima collide, which
+   finds 87 % of pairs at a similarity of 0.8, 96 % at 0.9 and all exact repeats; a copied
+   passage holds several paragraphs.
 2. Each colliding paragraph is compared with the first of its group by the exact Jaccard
    similarity of their shingles.  Those that differ from it are grouped again, by one more
    minimum, until none is left, so a large group costs no pairs within it.
@@ -39,7 +40,7 @@ SIMILARITY = 0.8
 LEAST_WORDS = 12
 # A paragraph starts at a shingle with the smallest hash of this many on either side.
 REACH = 4
-BANDS, BAND_ROWS = 2, 1
+BANDS, BAND_ROWS = 2, 2
 # Words hashed at a time.
 BLOCK_WORDS = 300_000
 
