@@ -24,10 +24,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Plain decimal or scientific notation, optional sign, no blanks.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Plain decimal or scientific notation, optional sign, no blanks or line breaks.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT_MAX = 2147483647
 

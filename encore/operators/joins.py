@@ -21,24 +21,22 @@ def broadcast_limit(df: DataFrame) -> int:
                                         str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
+def row_count(dim: DataFrame) -> int | None:
+    """Rows of a written table, from its files' metadata; None for any other plan.
 
-
-def row_count(dim: DataFrame) -> int:
-    """Rows of ``dim``, counted once per distinct plan in a session.
-
-    Meant for written tables, whose count comes from file metadata.
+    Counted anew each time, since a table may grow in place.
     """
-    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = dim.count()
-    return _ROW_COUNTS[key]
+    plan = dim._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return dim.count() if plan.nodeName().startswith(("LogicalRelation", "Relation")) else None
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows."""
+    """True when ``dim`` is a written table of at most ``max_rows`` rows."""
     limit = broadcast_limit(dim) if max_rows is None else max_rows
-    return row_count(dim) <= limit
+    rows = row_count(dim)
+    return rows is not None and rows <= limit
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",

@@ -72,11 +72,11 @@ def song_mean_listens(events: DataFrame) -> DataFrame:
 
 
 def approx_listeners(listens: DataFrame, key: str = "song_id", partner: str = "user_id",
-                     relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct ``partner`` values per ``key`` (HyperLogLog++).
+                     precision: int = 14) -> DataFrame:
+    """Estimated distinct ``partner`` values per ``key``.
 
-    The sketch has a fixed size per key, so a song with millions of listeners
-    costs as much as one with ten; ``relative_error`` is its standard error.
+    A sketch stays as small as its set of partners and has at most ``2 ** precision``
+    cells, which keeps the standard error under 1%.
     """
     return listens.groupBy(key).agg(
-        F.approx_count_distinct(partner, rsd=relative_error).alias("listeners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(partner, precision)).alias("listeners"))

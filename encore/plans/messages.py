@@ -22,9 +22,12 @@ DECODED_COLUMNS = MESSAGE_KEY + ["newuserid", "newsongid", "listen_count", "tid"
 FIRST_LISTENS = 10_000
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; redelivered copies collapse."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+def distinct_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """Key, value and ``more`` columns, once per ``(topic, partition, offset)``.
+
+    Copies are equal in every column, so a hash aggregation finds them without sorting.
+    """
+    return messages.select(*MESSAGE_KEY, "value", *more).distinct()
 
 
 def with_verdict(messages: DataFrame, allow_brackets: bool = True) -> DataFrame:
@@ -81,9 +84,10 @@ def decode_events_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct message that cannot be decoded, with the first failing check."""
-    messages = distinct_messages(load_table(spark, tables_dir, "listen_messages"))
-    return messages.select(*MESSAGE_KEY, "value", reject_reason("value").alias("reason")
-                           ).where(F.col("reason").isNotNull())
+    messages = load_table(spark, tables_dir, "listen_messages")
+    # Rejects are few: set them aside before copies meet in a shuffle.
+    bad = distinct_messages(messages.where(reject_reason("value").isNotNull()))
+    return bad.select("*", reject_reason("value").alias("reason"))
 
 
 def message_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +142,7 @@ def publish_first_listens(spark: SparkSession, tables_dir: str, sink: dict | Non
     ``orderBy(...).limit(n)`` is a bounded top-k: each task keeps its best ``n``.
     """
     ctx = ListenContext.open(spark, tables_dir, "publish_first_listens")
-    first = ctx.coded.orderBy("tid").limit(n)
+    first = ctx.dictionaries.encode(ctx.listens.orderBy("tid").limit(n))
     return publish(spark, listen_messages(first, brackets=True), sink, "publish_first_listens")
 
 

@@ -34,8 +34,8 @@ CODE = T.IntegerType()
 
 
 def table_source(tables_dir: str, name: str = "listen_messages", **extra) -> dict:
-    """A message-stream source over one table of a tables folder."""
-    return {"folder": tables_dir, "glob": f"{name}.parquet", **extra}
+    """A message-stream source over one table, stored as a file or a folder of part files."""
+    return {"folder": tables_dir, "table": f"{name}.parquet", **extra}
 
 
 def _stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def retrain_schedule(spark: SparkSession, tables_dir: str, interval: str = "60 s
     range-partitioned ordered sum, so no single task sees every batch.
     """
     folder = run_folder(spark, "retrain_schedule")
-    verdict = with_verdict(distinct_messages(load_table(spark, tables_dir, "listen_messages")))
+    verdict = with_verdict(distinct_messages(load_table(spark, tables_dir, "listen_messages"), "msg_time"))
     valid = verdict.where(F.col("reason").isNull())
     batches = (valid.groupBy(F.window("msg_time", interval).start.alias("batch_start"))
                .agg(F.count(F.lit(1)).alias("events")))

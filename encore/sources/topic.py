@@ -48,13 +48,31 @@ def read_message_folder_stream(spark: SparkSession, folder: str, file_glob: str
     return reader.parquet(folder).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE.fields])
 
 
+def table_location(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream and name filter for a table that is a file or a folder of files.
+
+    A stream reads folders only, so a single file is read through its parent.  A missing
+    table is an error rather than an empty stream.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no message table at {path}")
+    if files.getFileStatus(path).isDirectory():
+        return str(path), None
+    return folder, table
+
+
 def read_message_stream(spark: SparkSession, source: dict) -> DataFrame:
     """Open a message stream from a source description.
 
     ``{"kafka": servers, "topic": name, ...}`` reads a broker topic;
     ``{"folder": path, "glob": pattern, "max_files_per_trigger": n}`` reads a
-    message folder.
+    message folder; ``{"folder": path, "table": name}`` one table of a folder.
     """
+    if "table" in source:
+        folder, glob = table_location(spark, source["folder"], source["table"])
+        return read_message_folder_stream(spark, folder, glob, source.get("max_files_per_trigger"))
     if "kafka" in source:
         extra = {k: v for k, v in source.items() if k not in ("kafka", "topic")}
         return read_kafka_stream(spark, source["kafka"], source["topic"], **extra)

@@ -4,10 +4,7 @@ A message counts once per ``(topic, partition, offset)``.  Streams find first
 deliveries with a keyed streaming aggregation (:func:`first_deliveries`), which
 combines copies inside each task before the shuffle; its state keeps the keys
 seen (use the RocksDB provider at scale).  No watermark is set, so every
-message counts however late it arrives.  An opt-in dedup horizon uses Spark's
-watermark deduplication instead (:func:`judged_stream`), bounding the state for
-deployments that accept losing messages later than it.  Each micro-batch then
-writes its valid events to the event log and its invalid messages, with the
+message counts however late it arrives.  Each micro-batch then writes its valid events to the event log and its invalid messages, with the
 reason, to the rejects log, both through exactly-once batch folders.
 """
 
@@ -44,25 +41,6 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def judged_stream(messages: DataFrame, allow_brackets: bool = True,
-                  dedup_horizon: str | None = None) -> DataFrame:
-    """Distinct messages with ``reason`` (null when valid) and decoded event columns.
-
-    By default every message key ever seen stays in the state store, so a copy
-    is dropped however late it comes.  ``dedup_horizon`` (e.g. ``"1 day"``)
-    instead keeps keys only that long past the message-time watermark, which
-    bounds state but drops messages arriving later than the horizon.
-    """
-    if dedup_horizon:
-        distinct = (messages.withWatermark("msg_time", dedup_horizon)
-                    .dropDuplicatesWithinWatermark(MESSAGE_KEY))
-    else:
-        distinct = messages.dropDuplicates(MESSAGE_KEY)
-    return distinct.select(*MESSAGE_KEY, "value", "msg_time",
-                           reject_reason("value", allow_brackets).alias("reason"),
-                           *decode_fields("value", allow_brackets))
-
-
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per message key with the first and last micro-batch it was seen in.
 
@@ -125,29 +103,22 @@ def apply_trigger(writer, trigger: dict | None):
 
 
 def start_ingest(messages: DataFrame, log: EventLog, trigger: dict | None = None,
-                 allow_brackets: bool = True, name: str = "ingest",
-                 dedup_horizon: str | None = None) -> StreamingQuery:
+                 allow_brackets: bool = True, name: str = "ingest") -> StreamingQuery:
     """Start appending valid events to ``log.events`` and rejects to ``log.rejects``.
 
-    Without a ``dedup_horizon`` copies are combined by :func:`first_deliveries`;
-    with one, keys older than the horizon are forgotten (see :func:`judged_stream`).
+    Copies are combined by :func:`first_deliveries`.
     """
-    if dedup_horizon:
-        stream = judged_stream(messages, allow_brackets, dedup_horizon)
-        mode = "append"
-    else:
-        stream = first_deliveries(messages)
-        mode = "update"
+    stream = first_deliveries(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = batch if dedup_horizon else judge_batch(batch, allow_brackets)
+        judged = judge_batch(batch, allow_brackets)
         judged.persist()
         write_batch(valid_events(judged), log.events, batch_id)
         write_batch(judged.where(F.col("reason").isNotNull())
                     .select(*REJECT_SCHEMA.fieldNames()), log.rejects, batch_id)
         judged.unpersist()
 
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", log.checkpoint(name)))
     return apply_trigger(writer, trigger).start()
 

@@ -36,5 +36,7 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows of an append log (without the batch column); empty before the first batch."""
     try:
         return spark.read.parquet(root).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -5,6 +5,7 @@ import math
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import types as T
 
+from encore.functions import codec
 from encore.functions.codec import decode_fields, encode_value, reject_reason
 
 CASES = [
@@ -89,3 +90,10 @@ def test_round_trip(spark, events, brackets):
         assert r["reason"] is None
         assert (r["newuserid"], r["newsongid"], r["tid"]) == (r["u"], r["s"], r["t"])
         assert r["listen_count"] == r["c"] or (math.isnan(r["c"]) and math.isnan(r["listen_count"]))
+
+
+def test_line_breaks_in_a_field_are_rejected(spark):
+    values = [",".join(f + end if i == k else f for i, f in enumerate(["1", "2", "3.0", "17"]))
+              for k in range(4) for end in ("\n", "\r")]
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    assert rows.select(codec.reject_reason("value").alias("r")).where("r is null").isEmpty()

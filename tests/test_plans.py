@@ -3,7 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from encore.operators.joins import fits_broadcast
+from encore.operators.stats import approx_listeners
 from encore.plans import batch, messages
 from encore.plans.candidates import top_ranked_per_user
 from encore.plans.context import ListenContext
@@ -62,3 +65,20 @@ def test_broadcast_hint_follows_the_size_check(spark, tables):
     finally:
         spark.conf.unset("encore.broadcast.maxRows")
     assert "strategy=broadcast" not in hinted
+
+
+def test_listener_estimates_are_close_for_every_song(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    play_counts = spark.read.parquet(f"{tables}/play_counts.parquet")
+    exact = play_counts.groupBy("song_id").agg(F.countDistinct("user_id").alias("exact"))
+    near = approx_listeners(play_counts).join(exact, "song_id")
+    assert near.where(F.abs(F.col("listeners") - F.col("exact")) > 0.05 * F.col("exact")).isEmpty()
+
+
+def test_the_size_check_counts_a_grown_table_anew_and_written_tables_only(spark, tmp_path):
+    path = str(tmp_path / "dim")
+    spark.range(10).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), 100)
+    spark.range(1000).write.mode("overwrite").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), 100)
+    assert not fits_broadcast(spark.range(10).groupBy("id").count(), 100)

@@ -4,8 +4,10 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F, types as T
 
+from encore.plans import streams
 from encore.operators import model as als
 from encore.session import run_folder
 from encore.sources.topic import read_message_folder_stream
@@ -100,16 +102,6 @@ def test_scoring_picks_up_new_model(spark, tmp_path):
     assert scored[1] != scored[1]   # unseen user 99 scores NaN
 
 
-def test_bounded_dedup_horizon_drops_copies_within_it(spark, tmp_path):
-    topic = tmp_path / "topic"
-    write_segment(topic, "a", [(0, "1,2,3.0,10", 0), (1, "1,2,3.0,11", 30)])
-    write_segment(topic, "b", [(0, "1,2,3.0,10", 0), (2, "1,2,3.0,12", 60)])
-    log = EventLog(run_folder(spark, "horizon_test"))
-    source = read_message_folder_stream(spark, str(topic), max_files_per_trigger=1)
-    drain(start_ingest(source, log, dedup_horizon="1 hour"))
-    assert sorted(r.offset for r in log.read_events(spark).collect()) == [0, 1, 2]
-
-
 def test_retrain_schedule_golden(spark, tmp_path):
     from encore.plans.streams import retrain_schedule
     tables = tmp_path / "tables"
@@ -127,3 +119,17 @@ def test_retrain_schedule_golden(spark, tmp_path):
     schedule = retrain_schedule(spark, str(tables)).orderBy("batch_start").collect()
     assert [(r.events, r.total, r.retrain) for r in schedule] == [
         (7, 7, False), (6, 13, True), (2, 15, False), (20, 35, True)]
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, tables_dir, tmp_path):
+    messages = spark.read.parquet(f"{tables_dir}/listen_messages.parquet")
+    messages.repartition(4).write.parquet(str(tmp_path / "listen_messages.parquet"))
+    whole = streams.stream_ingest_events(spark, tables_dir)
+    parts = streams.stream_ingest_events(spark, str(tmp_path))
+    assert whole.count() > 0
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+
+
+def test_a_missing_message_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_ingest_events(spark, str(tmp_path))
