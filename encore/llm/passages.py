@@ -8,8 +8,8 @@ is therefore cut alike in both.  Then:
    finds 87 % of pairs at a similarity of 0.8, 96 % at 0.9 and all exact repeats; a copied
    passage holds several paragraphs.
 2. Each colliding paragraph is compared with the first of its group by the exact Jaccard
-   similarity of their shingles.  Those that differ from it are grouped again, by one more
-   minimum, until none is left, so a large group costs no pairs within it.
+   similarity of their shingles.  Those that differ from it are grouped again, first by two
+   more minima, then by equal shingles, so a large group costs no pairs within it.
 3. Connected components of similar paragraphs give the copies of each.  Components that
    reach two documents are repeats; the first occurrence is kept.
 
@@ -157,9 +157,13 @@ def similar_paragraphs(units: DataFrame, similarity: float = SIMILARITY) -> Data
         similar = judged.where("alike").select(F.col("unit").alias("a"), F.col("first").alias("b"))
         links = similar if links is None else links.union(similar)
         step += 1
-        minimum = F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, F.lit(step))))
+        if step == 1:
+            finer = [F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, F.lit(k))))
+                     for k in range(2)]
+        else:
+            finer = [F.sort_array(F.array_distinct("shingles"))]
         rest = pairs.join(judged.where(~F.col("alike")), ["unit", "first"]).join(colliding, "unit")
-        rows = materialize(rest.select(F.hash("key", minimum).alias("key"), "unit"),
+        rows = materialize(rest.select(F.hash("key", *finer).alias("key"), "unit"),
                            f"{folder}/rest{step}")
     if links is None:
         return rows.select(F.col("unit").alias("a"), F.col("unit").alias("b"))
