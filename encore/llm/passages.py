@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found wherever they stand in a text.
 
-Texts are cut into short paragraphs at places their own words choose: where a shingle's
-hash is smaller than those around it.  A passage copied into the middle of another text
-is therefore cut alike in both.  Then:
+Texts are cut into short paragraphs at places their own words choose: each window of
+``WINDOW`` shingles has a cut before its smallest hash.  A passage copied into the middle of
+another text is therefore cut alike in both, and one of 51 words or more shares at least
+``LEAST_WORDS`` words of whole paragraphs.  Then:
 
 1. MinHash banding: paragraphs that agree on one of three pairs of minima collide, which
    finds 95 % of pairs at a similarity of 0.8 and all exact repeats.
@@ -37,8 +38,8 @@ from encore.sources.tables import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 12
-# A paragraph starts at a shingle with the smallest hash of this many on either side.
-REACH = 4
+# Every window of this many shingles holds the start of a paragraph.
+WINDOW = 18
 BANDS, BAND_ROWS = 3, 2
 # Words hashed at a time.
 BLOCK_WORDS = 300_000
@@ -54,6 +55,20 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+def window_minima(hashes: np.ndarray, full: np.ndarray) -> np.ndarray:
+    """Marks the smallest hash, the first of equals, of each window that starts at a ``full`` place."""
+    place = np.uint64(2**32 - 1)
+    least = hashes & ~place | np.arange(len(hashes), dtype=np.uint64)
+    size = 1
+    while size < WINDOW:
+        step = min(size, WINDOW - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    marks = np.zeros(len(hashes), bool)
+    marks[(least[full[:len(least)]] & place).astype(np.int64)] = True
+    return marks
+
+
 def cut_paragraphs(texts: list[list[bytes]]) -> dict[str, np.ndarray]:
     """Paragraphs of several texts given as lists of words.
 
@@ -72,12 +87,11 @@ def cut_paragraphs(texts: list[list[bytes]]) -> dict[str, np.ndarray]:
     owner = np.repeat(np.arange(len(texts)), lengths)
     whole = np.arange(total) + SHINGLE_WORDS <= first[owner + 1]
     hashes[~whole] = NEVER
-    around = np.pad(hashes, REACH, constant_values=NEVER)
-    begins = whole.copy()
-    for k in range(2 * REACH + 1):
-        other = around[k:k + total]
-        # The first of equal hashes wins, so a word repeated on and on is one paragraph.
-        begins &= hashes < other if k < REACH else hashes <= other
+    begins = window_minima(hashes, np.arange(total) + WINDOW - 1 + SHINGLE_WORDS <= first[owner + 1])
+    # A stretch that repeats itself is not cut at each repetition.
+    within = np.arange(total) - first[owner]
+    for back in range(1, WINDOW // 2):
+        begins[back:] &= (hashes[back:] != hashes[:-back]) | (within[back:] < back)
     begins[first[:-1][lengths > 0]] = True
     starts = np.flatnonzero(begins)
     sizes = np.add.reduceat(whole.astype(np.int64), starts)
@@ -116,7 +130,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 "words": pa.array(found["words"].astype(np.int64)),
                 "keys": pa.ListArray.from_arrays(
                     np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32),
-                    pa.array((found["keys"] >> np.uint64(32)).astype(np.uint32).view(np.int32).reshape(-1))),
+                    pa.array(found["keys"].view(np.int64).reshape(-1))),
                 "shingles": pa.ListArray.from_arrays(
                     ends, pa.array((found["shingles"] >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
 
@@ -132,7 +146,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(cut, f"unit long, id {kind}, start long, words long, "
-                                  "keys array<int>, shingles array<int>")
+                                  "keys array<long>, shingles array<int>")
 
 
 def similar_paragraphs(units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -162,7 +176,7 @@ def similar_paragraphs(units: DataFrame, similarity: float = SIMILARITY) -> Data
         else:
             finer = [F.sort_array(F.array_distinct("shingles"))]
         rest = pairs.join(judged.where(~F.col("alike")), ["unit", "first"]).join(colliding, "unit")
-        rows = materialize(rest.select(F.hash("key", *finer).alias("key"), "unit"),
+        rows = materialize(rest.select(F.xxhash64("key", *finer).alias("key"), "unit"),
                            f"{folder}/rest{step}")
     if links is None:
         return rows.select(F.col("unit").alias("a"), F.col("unit").alias("b"))
@@ -174,7 +188,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """``id_col, start_word, n_words, kept, first_id`` of every repeated passage's occurrences.
 
     Words are counted from 0 in the text split at white space.  ``kept`` marks the
-    occurrence that stays; ``first_id`` is the smallest id of a document sharing it.
+    occurrence that stays, in the document of smallest id, ``first_id``.  A passage whose
+    parts come from different documents gives one row a part.
     """
     folder = run_folder(docs.sparkSession, "repeated_passages")
     units = materialize(paragraphs(docs, id_col, text_col), f"{folder}/units")
@@ -182,20 +197,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = groups.union(groups.select("component", "component").distinct())
     placed = materialize(units.select(F.col("unit").alias("id"), F.col("id").alias("doc"), "start", "words")
                          .join(members, "id"), f"{folder}/members")
-    spread = (placed.groupBy("component").agg(F.min("doc").alias("first_id"), F.max("doc").alias("last"))
-              .where(F.col("first_id") != F.col("last")).select("component", "first_id"))
+    place = F.struct("doc", "start")
+    spread = (placed.groupBy("component").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
+              .where(F.col("first.doc") != F.col("last")).select("component", "first"))
     found = placed.join(spread, "component").select(
-        "doc", "start", "words", (F.col("id") == F.col("component")).alias("kept"), "first_id")
-    # Runs of neighbouring paragraphs; a document's rows are at most its words.
-    order = Window.partitionBy("doc", "kept").orderBy("start")
-    gap = F.coalesce(F.col("start") > F.lag(F.col("start") + F.col("words")).over(order), F.lit(True))
-    runs = (found.withColumn("new", gap.cast("int")).withColumn("run", F.sum("new").over(order))
-            .groupBy("doc", "kept", "run")
-            .agg(F.min("start").alias("start_word"), F.max(F.col("start") + F.col("words")).alias("stop"),
-                 F.min("first_id").alias("first_id")))
-    return runs.where(F.col("stop") - F.col("start_word") >= least_words).select(
-        F.col("doc").alias(id_col), "start_word", (F.col("stop") - F.col("start_word")).alias("n_words"),
-        "kept", "first_id")
+        "doc", "start", (F.col("start") + F.col("words")).alias("stop"),
+        (place == F.col("first")).alias("kept"), F.col("first.doc").alias("first_id"))
+    # Passages are runs of neighbouring paragraphs, and parts of them stay or go together.
+    # A document's rows are at most its words.
+    order = Window.partitionBy("doc").orderBy("start", "kept")
+    gap = F.coalesce(F.col("start") > F.lag("stop").over(order), F.lit(True))
+    turn = gap | (F.col("kept") != F.lag("kept").over(order))
+    run = Window.partitionBy("doc", "run")
+    parts = (found.withColumn("new", gap.cast("int")).withColumn("turn", turn.cast("int"))
+             .withColumn("run", F.sum("new").over(order)).withColumn("part", F.sum("turn").over(order))
+             .withColumn("size", F.max("stop").over(run) - F.min("start").over(run))
+             .where(F.col("size") >= least_words).groupBy("doc", "part", "kept")
+             .agg(F.min("start").alias("start_word"), F.max("stop").alias("stop"),
+                  F.min("first_id").alias("first_id")))
+    return parts.select(F.col("doc").alias(id_col), "start_word",
+                        (F.col("stop") - F.col("start_word")).alias("n_words"), "kept", "first_id")
 
 
 def cut_words(text: str, spans: list[int]) -> str:
