@@ -73,3 +73,25 @@ def top_played_songs(listens: DataFrame, catalogue: DataFrame, n: int = 100) ->
     details = first_entries(listed, ["title", "artist_name", "year"])
     return (ranked.join(details, on="song_id", how="left")
             .select("rank", "song_id", "plays", "title", "artist_name", "year"))
+
+
+def artist_popularity(listens: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per artist (null for songs without one): songs, listeners, listens, plays and top song.
+
+    Listens shrink to one row per song and user, inside each task first, before they
+    meet the catalogue, so a hit song costs as many rows as it has listeners.
+    """
+    artists = first_entries(catalogue, ["artist_name"])
+    heard = listens.groupBy("song_id", "user_id").agg(F.count(F.lit(1)).alias("listens"),
+                                                      F.sum("listen_count").alias("plays"))
+    credited = heard.join(artists, "song_id", "left")
+    listeners = credited.groupBy("artist_name").agg(F.count_distinct("user_id").alias("listeners"))
+    songs = credited.groupBy("artist_name", "song_id").agg(F.sum("listens").alias("listens"),
+                                                           F.sum("plays").alias("plays"))
+    best = F.min(F.struct((-F.round("plays", 6)).alias("order"), "song_id"))
+    totals = songs.groupBy("artist_name").agg(
+        F.count(F.lit(1)).alias("songs"), F.sum("listens").alias("listens"),
+        F.sum("plays").alias("plays"), best["song_id"].alias("top_song_id"))
+    same = totals["artist_name"].eqNullSafe(listeners["artist_name"])
+    return totals.join(listeners, same).select(
+        totals["artist_name"], "songs", "listeners", "listens", "plays", "top_song_id")

@@ -206,3 +206,9 @@ def top_songs_with_details(spark: SparkSession, tables_dir: str, n: int = 100) -
     """The ``n`` most played songs with title, artist and year of their first entry."""
     ctx = ListenContext.open(spark, tables_dir, "top_songs_with_details")
     return cat.top_played_songs(ctx.listens, ctx.table("song_catalogue"), n)
+
+
+def artist_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist: songs, listeners, listens, plays and the most played song."""
+    ctx = ListenContext.open(spark, tables_dir, "artist_popularity")
+    return cat.artist_popularity(ctx.listens, ctx.table("song_catalogue"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.operators import model as als
 from encore.operators.blend import baseline_tables, blend, with_global_baseline
 from encore.operators.catalogue import coded_first_entries
-from encore.operators.listens import union_events
+from encore.operators.listens import training_flag, union_events
 from encore.operators.ranking import top_ranked_per_user
 from encore.plans.context import ListenContext
 from encore.plans.messages import decode_split
@@ -193,6 +193,22 @@ def next_three_songs_with_titles(spark: SparkSession, tables_dir: str) -> DataFr
             .select("newuserid", "newsongid", "rank", "FinalPredictions2", "title", "artist_name"))
 
 
+def cold_start_fallback(spark: SparkSession, tables_dir: str, n: int = TOP_SONGS) -> DataFrame:
+    """The ``n`` songs of highest mean play count for every user the model has not seen.
+
+    All these users get the same list, which travels as one array of ``n`` songs.
+    """
+    ctx = ListenContext.open(spark, tables_dir, "cold_start_fallback")
+    trained = ctx.listens.where(training_flag("tid")).select("user_id").distinct()
+    unseen = ctx.dictionaries.users.join(trained, "user_id", "left_anti").select("newuserid")
+    order = (-F.round("songavg", 6)).alias("order")
+    best = ctx.song_means.orderBy(order, "newsongid").limit(n)
+    listed = best.agg(F.sort_array(F.collect_list(F.struct(order, "newsongid", "songavg")))).scalar()
+    return (unseen.select("newuserid", listed.alias("songs"))
+            .select("newuserid", F.posexplode("songs").alias("place", "song"))
+            .select("newuserid", "song.newsongid", "song.songavg", (F.col("place") + 1).alias("rank")))
+
+
 def holdout_blend_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listen with its training-only baseline; test listens also get score and blend."""
     ctx = ListenContext.open(spark, tables_dir, "holdout_blend_evaluation")

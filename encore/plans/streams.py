@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from encore.operators.model import ModelStore
 from encore.operators.ordering import ordered_values
 from encore.plans.context import ListenContext
 from encore.plans.messages import distinct_messages, with_verdict
@@ -100,6 +101,19 @@ def stream_retrain_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.latest_recommendations(log, spark)
 
 
+def scored_errors(spark: SparkSession, source: dict, stored: DataFrame, folder: str,
+                  trigger: dict | None = None) -> DataFrame:
+    """Held-out error of streamed events per model version, each event scored before it is learnt.
+
+    ``stored`` holds the events known at the start.  Models are kept in ``folder``.
+    """
+    log = EventLog(folder)
+    drain(scoring.start_test_then_learn(read_message_stream(spark, source), log,
+                                        conform(stored, EVENT_DOCUMENT),
+                                        ModelStore(spark, f"{folder}/models"), trigger))
+    return scoring.read_errors(log, spark)
+
+
 # ---------------------------------------------------------------- running statistics
 
 def _running(spark: SparkSession, tables_dir: str, job: str, keys: list[str]) -> DataFrame:

@@ -100,6 +100,43 @@ def start_retraining(messages: DataFrame, log: EventLog, history: DataFrame,
     return apply_trigger(writer, trigger).start()
 
 
+def start_test_then_learn(messages: DataFrame, log: EventLog, stored: DataFrame,
+                          store: als.ModelStore, trigger: dict | None = None,
+                          name: str = "learn") -> StreamingQuery:
+    """Score every micro-batch with a model fitted on all events before it.
+
+    Batch 0 is scored by version 1, fitted on the ``stored`` events.  Every version is
+    published to ``store``, and each batch's errors go to ``<log>/errors``, readable while
+    the stream runs (:func:`read_errors`).  A replayed batch learns from the same events.
+    """
+    spark = messages.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(valid_events(judge_batch(batch)), log.events, batch_id)
+        logged = spark.read.parquet(log.events)
+        known = union_events(stored, logged.where(F.col("batch_id") < batch_id))
+        model = als.fit_als(known.dropna(subset=["newuserid", "newsongid", "listen_count"]))
+        store.publish(model, note=f"events before batch {batch_id}")
+        scored = als.score(model, logged.where(F.col("batch_id") == batch_id))
+        missing = F.isnan("prediction")
+        score = F.when(missing, 0.0).otherwise(F.col("prediction").cast("double"))
+        write_batch(scored.agg(F.lit(batch_id + 1).alias("model_version"),
+                               F.count(F.lit(1)).alias("events"), F.count_if(missing).alias("missing"),
+                               F.sum(F.pow(score - F.col("listen_count"), 2)).alias("squared_error")),
+                    f"{log.root}/errors", batch_id)
+
+    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", log.checkpoint(name)))
+    return apply_trigger(writer, trigger).start()
+
+
+def read_errors(log: EventLog, spark) -> DataFrame:
+    """``model_version, events, missing, rmse`` of every batch with events scored so far."""
+    errors = spark.read.parquet(f"{log.root}/errors").where(F.col("events") > 0)
+    return errors.select("model_version", "events", "missing",
+                         F.sqrt(F.col("squared_error") / F.col("events")).alias("rmse"))
+
+
 def latest_recommendations(log: EventLog, spark) -> DataFrame:
     """Recommendations of the most recent refit."""
     recs = spark.read.parquet(f"{log.root}/recommendations")

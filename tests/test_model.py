@@ -67,6 +67,16 @@ def test_top_k_equals_brute_force(fitted):
         assert (outside <= threshold + 1e-4 * max(1.0, abs(threshold))).all()
 
 
+def test_best_users_of_each_song_equal_brute_force(fitted):
+    users, songs = _factors(fitted)
+    matrix = np.stack(list(users.values()))
+    found = als.recommend_for_songs(fitted, 10).collect()
+    assert len(found) == len(songs)
+    for r in found:
+        best = np.sort(matrix @ songs[r.newsongid])[::-1][:10]
+        assert np.allclose([e.rating for e in r.recommendations], best, rtol=1e-4, atol=1e-4)
+
+
 def test_flatten_has_one_row_per_element(fitted):
     recs = als.recommend_for_users(fitted, 20)
     flat = als.flatten_recommendations(recs)

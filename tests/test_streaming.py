@@ -5,6 +5,7 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F, types as T
 
 from encore.plans import streams
@@ -102,6 +103,25 @@ def test_scoring_picks_up_new_model(spark, tmp_path):
     assert scored[1] != scored[1]   # unseen user 99 scores NaN
 
 
+def test_events_are_scored_before_they_are_learnt(spark, tmp_path):
+    # Made-up events; user 99 and song 55 are unknown until a message names them.
+    stored = spark.createDataFrame([(str(u * 10 + s), float(u), float(s), float(1 + (u * s) % 5), u * 10 + s)
+                                    for u in range(20) for s in range(10)],
+                                   "_id string, newuserid double, newsongid double, listen_count double, tid long")
+    topic = tmp_path / "topic"
+    write_segment(topic, "a", [(0, "1,2,3.0,1", 0), (1, "99,2,3.0,2", 1), (9, "bad", 1)])
+    write_segment(topic, "b", [(2, "99,2,4.0,3", 2), (3, "1,55,2.0,4", 3), (0, "1,2,3.0,1", 0)])
+    folder = run_folder(spark, "learn_test")
+    found = streams.scored_errors(spark, {"folder": str(topic), "max_files_per_trigger": 1}, stored, folder)
+    rows = found.orderBy("model_version").collect()
+    assert [(r.model_version, r.events, r.missing) for r in rows] == [(1, 2, 1), (2, 2, 1)]
+    models = spark.read.parquet(f"{folder}/models/published").orderBy("version").collect()
+    for row, model, pair, counts in zip(rows, models, [(1, 2), (99, 2)], [(3.0, 3.0), (4.0, 2.0)]):
+        asked = spark.createDataFrame([pair], "newuserid int, newsongid int")
+        score = als.score(ALSModel.load(model.path), asked).first().prediction
+        assert row.rmse == pytest.approx((((score - counts[0]) ** 2 + counts[1] ** 2) / 2) ** 0.5)
+
+
 def test_retrain_schedule_golden(spark, tmp_path):
     from encore.plans.streams import retrain_schedule
     tables = tmp_path / "tables"
