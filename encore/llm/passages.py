@@ -1,21 +1,19 @@
 """Passages that repeat across documents, found wherever they stand in a text.
 
-Texts are cut into short paragraphs at places their own words choose: each window of
-``WINDOW`` shingles has a cut before its smallest hash.  A passage copied into the middle of
-another text is therefore cut alike in both, and one of 51 words or more shares at least
-``LEAST_WORDS`` words of whole paragraphs.  Then:
-
-1. MinHash banding: paragraphs that agree on one of three pairs of minima collide, which
-   finds 95 % of pairs at a similarity of 0.8 and all exact repeats.
-2. Each colliding paragraph is compared with the first of its group by the exact Jaccard
-   similarity of their shingles.  Those that differ from it are grouped again, first by two
-   more minima, then by equal shingles, so a large group costs no pairs within it.
-3. Connected components of similar paragraphs give the copies of each.  Components that
-   reach two documents are repeats; the first occurrence is kept.
-
-Neighbouring repeated paragraphs form one passage; shorter ones than ``least_words`` are
-everyday phrases and stay.  Null texts, and texts of fewer words than a shingle, have no
-paragraphs.  Rows that share an id count as one document.  An empty table gives no rows.
+1. Seeds: of every ``WINDOW`` places in a row, the one whose next ``SEED_WORDS`` words have
+   the smallest hash.  Texts choose them alike, so any 24 words that two texts share hold a
+   common seed.  So does every copy of 49 words or more whose five-word shingles have a
+   Jaccard similarity of 0.8, since its longest unchanged stretch has 24 words.
+2. Each seed is paired with its first occurrence, so a common line costs no pairs among its
+   copies.  Pairs at one distance form a match of two stretches.
+3. The words of both stretches are compared from end to end and outwards, past changed,
+   added and missing words, to where the texts part.  Equal runs make one passage while its
+   exact similarity stays at the limit.
+
+A passage of fewer than ``least_words`` words is an everyday phrase and stays.  Every other
+one goes wherever it is not the first, so what is cut is still in an earlier place.  Passages
+that only one document repeats stay.  Null texts and ids have no passages.  Rows that share an
+id count as one document.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -26,28 +24,28 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
-from encore.llm.components import connected_components
 from encore.session import run_folder
 from encore.sources.tables import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 12
-# Every window of this many shingles holds the start of a paragraph.
-WINDOW = 18
-BANDS, BAND_ROWS = 3, 2
+SEED_WORDS, WINDOW = 12, 13
+# Words compared on either side of a match; seeds of one match are at most so far apart.
+MARGIN = 48
+# Changed, added or missing words in a row that a passage can go on after.
+GAP = 16
 # Words hashed at a time.
 BLOCK_WORDS = 300_000
 
 NEVER = np.uint64(2**64 - 1)
-# Odd multipliers: one for each word of a shingle, then one for each minimum.
-MULTIPLIERS = np.random.default_rng(5).integers(
-    2**62, 2**63, SHINGLE_WORDS + BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+# Odd multipliers, one for each word of a seed.
+MULTIPLIERS = np.random.default_rng(5).integers(2**62, 2**63, SEED_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -55,6 +53,14 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+def _split(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "surrogatepass").split()
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 def window_minima(hashes: np.ndarray, full: np.ndarray) -> np.ndarray:
     """Marks the smallest hash, the first of equals, of each window that starts at a ``full`` place."""
     place = np.uint64(2**32 - 1)
@@ -69,118 +75,162 @@ def window_minima(hashes: np.ndarray, full: np.ndarray) -> np.ndarray:
     return marks
 
 
-def cut_paragraphs(texts: list[list[bytes]]) -> dict[str, np.ndarray]:
-    """Paragraphs of several texts given as lists of words.
-
-    ``text`` and ``start`` say where each begins, ``words`` its length, ``keys`` its bands;
-    ``shingles`` holds all shingle hashes, ``sizes`` how many belong to each.
-    """
+def find_seeds(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and hash of every seed of several texts given as lists of words."""
     lengths = np.array([len(t) for t in texts])
     first = np.concatenate(([0], np.cumsum(lengths)))
     total = int(first[-1])
-    words = np.fromiter((xxhash.xxh64_intdigest(w) for t in texts for w in t), np.uint64, total)
-    padded = np.concatenate((words, np.zeros(SHINGLE_WORDS, np.uint64)))
+    padded = np.concatenate((_hashes([w for t in texts for w in t]), np.zeros(SEED_WORDS, np.uint64)))
     hashes = np.zeros(total, np.uint64)
-    for k in range(SHINGLE_WORDS):
+    for k in range(SEED_WORDS):
         hashes += padded[k:k + total] * MULTIPLIERS[k]
     hashes = _mix(hashes)
     owner = np.repeat(np.arange(len(texts)), lengths)
-    whole = np.arange(total) + SHINGLE_WORDS <= first[owner + 1]
+    whole = np.arange(total) + SEED_WORDS <= first[owner + 1]
     hashes[~whole] = NEVER
-    begins = window_minima(hashes, np.arange(total) + WINDOW - 1 + SHINGLE_WORDS <= first[owner + 1])
-    # A stretch that repeats itself is not cut at each repetition.
+    marks = window_minima(hashes, np.arange(total) + WINDOW - 1 + SEED_WORDS <= first[owner + 1])
+    # A stretch that repeats itself needs one seed a window, not one a repetition.
     within = np.arange(total) - first[owner]
+    block = within // WINDOW
     for back in range(1, WINDOW // 2):
-        begins[back:] &= (hashes[back:] != hashes[:-back]) | (within[back:] < back)
-    begins[first[:-1][lengths > 0]] = True
-    starts = np.flatnonzero(begins)
-    sizes = np.add.reduceat(whole.astype(np.int64), starts)
-    minima = [np.minimum.reduceat(np.where(whole, _mix(hashes * m), NEVER), starts)
-              for m in MULTIPLIERS[SHINGLE_WORDS:]]
-    keys = []
-    for band in range(BANDS):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for low in minima[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
-            key = _mix(key * MULTIPLIERS[0] + low)
-        keys.append(key)
-    text = owner[starts]
-    stops = np.minimum(np.append(starts[1:], total), first[text + 1])
-    full = sizes > 0
-    return {"text": text[full], "start": (starts - first[text])[full],
-            "words": (stops - starts)[full], "keys": np.column_stack(keys)[full],
-            "sizes": sizes[full], "shingles": hashes[whole]}
-
-
-def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``unit, id, start, words, keys, shingles`` of every paragraph; ``unit`` is unique."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        marks[back:] &= ((hashes[back:] != hashes[:-back]) | (within[back:] < back)
+                         | (block[back:] != block[:-back]))
+    # Texts shorter than a window have a seed too.
+    marks[first[:-1][lengths > 0]] = True
+    places = np.flatnonzero(marks & whole)
+    return owner[places], within[places], hashes[places]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit = TaskContext.get().partitionId() << 36
-
-        def rows(ids: pa.Array, texts: list[list[bytes]]) -> pa.RecordBatch:
-            nonlocal unit
-            found = cut_paragraphs(texts)
-            n = len(found["text"])
-            unit += n
-            ends = np.concatenate(([0], np.cumsum(found["sizes"]))).astype(np.int32)
-            return pa.RecordBatch.from_pydict({
-                "unit": pa.array(np.arange(unit - n, unit)), "id": ids.take(pa.array(found["text"])),
-                "start": pa.array(found["start"].astype(np.int64)),
-                "words": pa.array(found["words"].astype(np.int64)),
-                "keys": pa.ListArray.from_arrays(
-                    np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32),
-                    pa.array(found["keys"].view(np.int64).reshape(-1))),
-                "shingles": pa.ListArray.from_arrays(
-                    ends, pa.array((found["shingles"] >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
 
+def seeds(docs: DataFrame) -> DataFrame:
+    """``id, start, key`` of every seed of ``id, text``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, first, held = [], 0, 0
             for row, text in enumerate(batch.column("text").to_pylist()):
-                texts.append((text or "").lower().encode("utf-8", "surrogatepass").split())
+                texts.append(_split(text))
                 held += len(texts[-1])
                 if held >= BLOCK_WORDS or row == batch.num_rows - 1:
                     if held:
-                        yield rows(batch.column("id").slice(first, len(texts)), texts)
+                        owner, start, key = find_seeds(texts)
+                        yield pa.RecordBatch.from_pydict({
+                            "id": batch.column("id").slice(first, len(texts)).take(pa.array(owner)),
+                            "start": pa.array(start.astype(np.int32)), "key": pa.array(key.view(np.int64))})
                     texts, first, held = [], row + 1, 0
 
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(cut, f"unit long, id {kind}, start long, words long, "
-                                  "keys array<long>, shingles array<int>")
-
-
-def similar_paragraphs(units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``a, b`` between paragraphs of at least that Jaccard similarity."""
-    folder = run_folder(units.sparkSession, "similar_paragraphs")
-    keyed = units.select("unit", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    rows = materialize(keyed.join(shared, "key"), f"{folder}/colliding")
-    colliding = materialize(units.select("unit", "shingles")
-                            .join(rows.select("unit").distinct(), "unit"), f"{folder}/shingles")
-    links, step = None, 0
-    while not rows.isEmpty():
-        firsts = rows.groupBy("key").agg(F.min("unit").alias("first"))
-        pairs = rows.join(firsts, "key").where(F.col("unit") != F.col("first"))
-        own = colliding.withColumnRenamed("shingles", "own")
-        other = colliding.select(F.col("unit").alias("first"), F.col("shingles").alias("other"))
-        alike = (F.size(F.array_intersect("own", "other"))
-                 / F.size(F.array_union("own", "other"))) >= similarity
-        judged = pairs.select("unit", "first").distinct().join(own, "unit").join(other, "first")
-        judged = materialize(judged.select("unit", "first", alike.alias("alike")), f"{folder}/judged{step}")
-        similar = judged.where("alike").select(F.col("unit").alias("a"), F.col("first").alias("b"))
-        links = similar if links is None else links.union(similar)
-        step += 1
-        if step == 1:
-            finer = [F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, F.lit(k))))
-                     for k in range(2)]
+    return docs.mapInArrow(find, f"id {docs.schema['id'].dataType.simpleString()}, start int, key long")
+
+
+def matches(found: DataFrame) -> DataFrame:
+    """``id, low, high, first_id, shift``: words that hold seeds of an earlier place, ``shift`` words on."""
+    place = F.struct("id", "start")
+    firsts = (found.groupBy("key").agg(F.min(place).alias("first"), F.max("id").alias("last"))
+              .where(F.col("first.id") != F.col("last")).select("key", "first"))
+    pairs = found.join(firsts, "key").where(place != F.col("first")).select(
+        "id", "start", F.col("first.id").alias("first_id"), (F.col("first.start") - F.col("start")).alias("shift"))
+    # At most a document's words in one window.
+    order = Window.partitionBy("id", "first_id", "shift").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(order) > MARGIN, F.lit(True))
+    return (pairs.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
+            .groupBy("id", "first_id", "shift", "run")
+            .agg(F.min("start").alias("low"), (F.max("start") + SEED_WORDS).alias("high")).drop("run"))
+
+
+def stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, begin, end, words`` for each wanted ``id, begin, end``: four bytes a word."""
+    asked = wanted.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("asked"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words = (_hashes(_split(batch.column("text")[row].as_py())) >> np.uint64(32)).astype("<u4")
+                spans = [(s["begin"], s["end"]) for s in batch.column("asked")[row].as_py()]
+                yield pa.RecordBatch.from_pydict({
+                    "id": batch.column("id").take(pa.array([row] * len(spans), pa.int64())),
+                    "begin": pa.array([a for a, _ in spans], pa.int32()),
+                    "end": pa.array([b for _, b in spans], pa.int32()),
+                    "words": pa.array([words[a:b].tobytes() for a, b in spans], pa.binary())})
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.join(asked, "id").mapInArrow(cut, f"id {kind}, begin int, end int, words binary")
+
+
+def follow(a: np.ndarray, b: np.ndarray, i: int, j: int) -> list[tuple[int, int, int]]:
+    """Equal runs from words ``i`` of ``a`` and ``j`` of ``b`` on: both places and the length."""
+    runs, held, other = [], a.tobytes(), b.tobytes()
+    while True:
+        size = min(len(a) - i, len(b) - j)
+        parted = np.flatnonzero(a[i:i + size] != b[j:j + size])
+        size = int(parted[0]) if len(parted) else size
+        runs.append((i, j, size))
+        i, j = i + size, j + size
+        best = None
+        for skip in range(min(GAP, len(a) - i - SHINGLE_WORDS) + 1):
+            shingle = held[4 * (i + skip):4 * (i + skip + SHINGLE_WORDS)]
+            at = other.find(shingle, 4 * j, 4 * (j + GAP + SHINGLE_WORDS))
+            if at >= 0 and at % 4 == 0 and (best is None or skip + at // 4 - j < sum(best)):
+                best = skip, at // 4 - j
+        if best is None:
+            return runs
+        i, j = i + best[0], j + best[1]
+
+
+def equal_runs(a: np.ndarray, b: np.ndarray, i: int, j: int, size: int) -> list[tuple[int, int, int]]:
+    """Equal runs of a match of ``size`` words at ``i`` of ``a`` and ``j`` of ``b``, and around it."""
+    size = min(size, len(a) - i, len(b) - j)
+    same = np.concatenate(([False], a[i:i + size] == b[j:j + size], [False]))
+    edges = np.flatnonzero(same[1:] != same[:-1]).tolist()
+    runs = [(i + s, j + s, e - s) for s, e in zip(edges[::2], edges[1::2]) if e - s >= SHINGLE_WORDS]
+    if not runs:
+        return runs
+    (s, t, n), *after = follow(a, b, *runs[-1][:2])
+    runs[-1:] = [(s, t, n), *after]
+    s, t, n = runs[0]
+    back = follow(a[::-1], b[::-1], len(a) - s - n, len(b) - t - n)
+    return [(len(a) - s - n, len(b) - t - n, n) for s, t, n in reversed(back)] + runs[1:]
+
+
+def join_runs(runs: list[tuple[int, int, int]], similarity: float) -> list[tuple[int, int, int, int]]:
+    """Passages as first and last word in both texts: runs joined while they are similar enough."""
+    parts = [(s, s + n, t, t + n, n - SHINGLE_WORDS + 1) for s, t, n in runs]
+    at = 0
+    while at + 1 < len(parts):
+        left, right = parts[at:at + 2]
+        shared = left[4] + right[4]
+        either = right[1] - left[0] + right[3] - left[2] - 2 * (SHINGLE_WORDS - 1) - shared
+        if shared >= similarity * either:
+            parts[at:at + 2] = [(left[0], right[1], left[2], right[3], shared)]
+            at = max(at - 1, 0)
         else:
-            finer = [F.sort_array(F.array_distinct("shingles"))]
-        rest = pairs.join(judged.where(~F.col("alike")), ["unit", "first"]).join(colliding, "unit")
-        rows = materialize(rest.select(F.xxhash64("key", *finer).alias("key"), "unit"),
-                           f"{folder}/rest{step}")
-    if links is None:
-        return rows.select(F.col("unit").alias("a"), F.col("unit").alias("b"))
-    return links
+            at += 1
+    return [part[:4] for part in parts]
+
+
+def compared(pairs: DataFrame, similarity: float, least_words: int) -> DataFrame:
+    """``id, start, stop, kept, first_id`` of both ends of every passage in the matched stretches."""
+    kind = pairs.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, stops, kept = [], [], [], []
+            columns = [batch.column(c).to_pylist() for c in
+                       ("words", "first_words", "begin", "first_begin", "low", "high", "shift")]
+            for row, (a, b, begin, first_begin, low, high, shift) in enumerate(zip(*columns)):
+                runs = equal_runs(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), low - begin,
+                                  low + shift - first_begin, high - low)
+                for s, e, t, u in join_runs(runs, similarity):
+                    if e - s >= least_words:
+                        rows += [row, row]
+                        starts += [begin + s, first_begin + t]
+                        stops += [begin + e, first_begin + u]
+                        kept += [False, True]
+            taken, kept = pa.array(rows, pa.int64()), pa.array(kept, pa.bool_())
+            first = batch.column("first_id").take(taken)
+            yield pa.RecordBatch.from_pydict({
+                "id": pc.if_else(kept, first, batch.column("id").take(taken)),
+                "start": pa.array(starts, pa.int32()), "stop": pa.array(stops, pa.int32()),
+                "kept": kept, "first_id": first})
+
+    return pairs.mapInArrow(compare, f"id {kind}, start int, stop int, kept boolean, first_id {kind}")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -188,35 +238,53 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """``id_col, start_word, n_words, kept, first_id`` of every repeated passage's occurrences.
 
     Words are counted from 0 in the text split at white space.  ``kept`` marks the
-    occurrence that stays, in the document of smallest id, ``first_id``.  A passage whose
-    parts come from different documents gives one row a part.
+    occurrence that stays, in the document of smallest id, ``first_id``.  Rows of one
+    document do not overlap: where a kept passage meets one that goes, the words go.
     """
     folder = run_folder(docs.sparkSession, "repeated_passages")
-    units = materialize(paragraphs(docs, id_col, text_col), f"{folder}/units")
-    groups = connected_components(similar_paragraphs(units, similarity))
-    members = groups.union(groups.select("component", "component").distinct())
-    placed = materialize(units.select(F.col("unit").alias("id"), F.col("id").alias("doc"), "start", "words")
-                         .join(members, "id"), f"{folder}/members")
-    place = F.struct("doc", "start")
-    spread = (placed.groupBy("component").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
-              .where(F.col("first.doc") != F.col("last")).select("component", "first"))
-    found = placed.join(spread, "component").select(
-        "doc", "start", (F.col("start") + F.col("words")).alias("stop"),
-        (place == F.col("first")).alias("kept"), F.col("first.doc").alias("first_id"))
-    # Passages are runs of neighbouring paragraphs, and parts of them stay or go together.
-    # A document's rows are at most its words.
-    order = Window.partitionBy("doc").orderBy("start", "kept")
-    gap = F.coalesce(F.col("start") > F.lag("stop").over(order), F.lit(True))
-    turn = gap | (F.col("kept") != F.lag("kept").over(order))
-    run = Window.partitionBy("doc", "run")
-    parts = (found.withColumn("new", gap.cast("int")).withColumn("turn", turn.cast("int"))
-             .withColumn("run", F.sum("new").over(order)).withColumn("part", F.sum("turn").over(order))
-             .withColumn("size", F.max("stop").over(run) - F.min("start").over(run))
-             .where(F.col("size") >= least_words).groupBy("doc", "part", "kept")
-             .agg(F.min("start").alias("start_word"), F.max("stop").alias("stop"),
-                  F.min("first_id").alias("first_id")))
-    return parts.select(F.col("doc").alias(id_col), "start_word",
-                        (F.col("stop") - F.col("start_word")).alias("n_words"), "kept", "first_id")
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    found = materialize(matches(materialize(seeds(source), f"{folder}/seeds")), f"{folder}/matches")
+    begin = lambda low: F.greatest(low - MARGIN, F.lit(0)).cast("int")
+    low, high = F.col("low"), F.col("high")
+    pairs = found.select("*", begin(low).alias("begin"), (high + MARGIN).alias("end"),
+                         begin(low + F.col("shift")).alias("first_begin"),
+                         (high + F.col("shift") + MARGIN).alias("first_end"))
+    first = ["first_id", "first_begin", "first_end"]
+    wanted = pairs.select("id", "begin", "end").union(pairs.select(*first))
+    words = materialize(stretches(source, wanted), f"{folder}/stretches")
+    pairs = pairs.join(words, ["id", "begin", "end"]).join(words.toDF(*first, "first_words"), first)
+    spans = (compared(pairs, similarity, least_words).groupBy("id", "kept", "start")
+             .agg(F.max("stop").alias("stop"), F.min("first_id").alias("first_id")))
+    # Overlapping spans of one kind are one; a document's spans are at most twice its words.
+    order = Window.partitionBy("id", "kept").orderBy("start")
+    before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = (spans.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+             .withColumn("part", F.sum("new").over(order)).groupBy("id", "kept", "part")
+             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_id").alias("first_id")))
+    return _apart(materialize(parts, f"{folder}/parts")).toDF(id_col, "start_word", "n_words", "kept", "first_id")
+
+
+def _apart(parts: DataFrame) -> DataFrame:
+    """``id, start, size, kept, first_id`` with the words that go taken out of kept parts."""
+    # Where each stretch free of words that go begins and ends, from the borders of all parts.
+    border = lambda at, step: F.struct(F.col(at).alias("at"), F.when(F.col("kept"), step).otherwise(0).alias("stays"),
+                                       F.when(F.col("kept"), 0).otherwise(step).alias("goes"), "first_id")
+    borders = parts.select("id", F.explode(F.array(border("start", 1), border("stop", -1))).alias("b")).select("id", "b.*")
+    changes = borders.groupBy("id", "at").agg(F.sum("stays").alias("stays"), F.sum("goes").alias("goes"),
+                                              F.min(F.when(F.col("goes") == 1, F.col("first_id"))).alias("source"))
+    order = Window.partitionBy("id").orderBy("at")
+    state = changes.select("id", "at", "source", F.lead("at").over(order).alias("next"),
+                           F.sum("stays").over(order).alias("stays"), F.sum("goes").over(order).alias("goes"))
+    goes = F.col("goes") > 0
+    pieces = state.where(goes | (F.col("stays") > 0)).select(
+        "id", "at", "next", (~goes).alias("kept"), "source")
+    # A part that goes is whole again although a kept part begins or ends within it.
+    met = F.coalesce((F.col("at") != F.lag("next").over(order)) | (F.col("kept") != F.lag("kept").over(order)), F.lit(True))
+    return (pieces.withColumn("new", met.cast("int")).withColumn("part", F.sum("new").over(order))
+            .groupBy("id", "part", "kept").agg(F.min("at").alias("start"), F.max("next").alias("stop"),
+                                               F.min("source").alias("source"))
+            .select("id", F.col("start").cast("long"), (F.col("stop") - F.col("start")).cast("long"), "kept",
+                    F.when(F.col("kept"), F.col("id")).otherwise(F.col("source"))))
 
 
 def cut_words(text: str, spans: list[int]) -> str:

@@ -113,6 +113,26 @@ def test_a_passage_inside_other_text_is_found_and_cut_once(spark, empty):
     assert len(left) == 7 and passages.remove_repeats(empty).isEmpty()
 
 
+def test_copies_with_changed_words_are_cut_from_end_to_end(spark):
+    chance = random.Random(6)
+    rows, expected = [], {}
+    for number in range(40):
+        # Made-up copies: one word replaced, dropped or added in the middle, or two replaced.
+        copy = (passage := _words(chance, 100 if number % 4 == 3 else 51).split())[:]
+        middle = len(copy) // 2
+        if number % 4 == 3:
+            copy[33], copy[66] = "changed", "words"
+        else:
+            copy[middle:middle + (number % 4 < 2)] = [["changed"], [], ["added"]][number % 4]
+        before, after = _words(chance, 30), _words(chance, 30)
+        rows += [(number, " ".join([_words(chance, 20), *passage, _words(chance, 20)])),
+                 (100 + number, " ".join([before, *copy, after]))]
+        expected[100 + number] = f"{before} {after}"
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.remove_repeats(table).collect()}
+    assert left == dict(rows) | expected
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     samples = {"aa": "the cat and the dog went to the other house ", "bb": "der hund und die katze gehen nach hause "}
     labelled = spark.createDataFrame([(i, s * 3, n) for i, (n, s) in enumerate(samples.items())],
