@@ -133,6 +133,22 @@ def test_copies_with_changed_words_are_cut_from_end_to_end(spark):
     assert left == dict(rows) | expected
 
 
+def test_exact_copies_of_any_length_are_cut_from_end_to_end(spark):
+    chance = random.Random(7)
+    rows, expected = [], {}
+    for size in range(24, 120, 3):
+        passage, before, after = _words(chance, size), _words(chance, 40), _words(chance, 40)
+        rows += [(size, f"{_words(chance, 25)} {passage} {_words(chance, 25)}"),
+                 (1000 + size, f"{before} {passage} {after}")]
+        expected[1000 + size] = f"{before} {after}"
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in passages.remove_repeats(table).collect()} == dict(rows) | expected
+    found = {(r.doc_id, r.start_word, r.n_words, r.kept, r.first_id)
+             for r in passages.repeated_passages(table).collect()}
+    assert found == {row for size in range(24, 120, 3)
+                     for row in ((size, 25, size, True, size), (1000 + size, 40, size, False, size))}
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     samples = {"aa": "the cat and the dog went to the other house ", "bb": "der hund und die katze gehen nach hause "}
     labelled = spark.createDataFrame([(i, s * 3, n) for i, (n, s) in enumerate(samples.items())],
