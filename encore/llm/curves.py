@@ -9,6 +9,7 @@ How many blocks on either side is measured, not guessed: for a bounded sample of
 the true neighbours are found against all rows, and the window is made as wide as it must be
 to hold the wanted share of them.  Data without structure needs windows as wide as the table.
 
+Vectors are neighbours only of others of their length, and each length has its own orderings.
 Vectors that are null, zero or not finite take no part.  Ties go to the smaller id, repeated
 rows are candidates of their own, and an empty table or query set gives no rows.
 """
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from encore.llm.vectors import matrix, unit, usable_vectors
+from encore.llm.vectors import by_length, matrix, unit, usable_vectors
 from encore.operators.ordering import ordered_values
 from encore.session import run_folder
 from encore.sources.tables import materialize
@@ -61,9 +62,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 def order_vectors(vectors: DataFrame, orderings: int = ORDERINGS) -> DataFrame:
     """Every vector once per ordering, with its key on that ordering's curve."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for size, batch in (part for batch in batches for part in by_length(batch).items()):
             rows = unit(matrix(batch.column("vector")))
             for number in range(orderings):
                 chance = np.random.default_rng(number)
@@ -73,11 +72,11 @@ def order_vectors(vectors: DataFrame, orderings: int = ORDERINGS) -> DataFrame:
                 flat = rows @ directions[:, :DIMENSIONS] * (rows.shape[1] ** 0.5 / 8) + 0.5
                 grid = np.clip((flat / 1.5 + shift / 1.5) * 2**BITS, 0, 2**BITS - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number, np.int32)),
+                    [pa.array(np.full(len(rows), size, np.int32)), pa.array(np.full(len(rows), number, np.int32)),
                      pa.array(hilbert_keys(grid.astype(np.int64), BITS)), *batch.columns],
-                    names=["ordering", "key", *batch.schema.names])
+                    names=["size", "ordering", "key", *batch.schema.names])
 
-    return vectors.mapInArrow(keyed, "ordering int, key long, id long, vector array<double>")
+    return vectors.mapInArrow(keyed, "size int, ordering int, key long, id long, vector array<double>")
 
 
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -110,9 +109,12 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
     asked = pa.Table.from_pylist([r.asDict() for r in queries.select("id", "vector").collect()],
                                  pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float64()))]))
 
+    alike = by_length(asked)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest(asked, pa.Table.from_batches([batch]), k).to_batches()
+        for size, batch in (part for batch in batches for part in by_length(batch).items()):
+            if size in alike:
+                yield from _nearest(alike[size], pa.Table.from_batches([batch]), k).to_batches()
 
     return _ranked(vectors.select("id", "vector").mapInArrow(compare, FOUND), k)
 
@@ -142,8 +144,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
     folder = run_folder(table.sparkSession, "nearest_neighbours")
     vectors = usable_vectors(table, id_col, vector_col)
     numbered = ordered_values(order_vectors(vectors, orderings), [F.asc("key"), F.asc("id")], "place",
-                              f"{folder}/staged", group=["ordering"])
-    placed = materialize(numbered.select("ordering", "id", "vector", F.floor(
+                              f"{folder}/staged", group=["size", "ordering"])
+    placed = materialize(numbered.select("size", "ordering", "id", "vector", F.floor(
         (F.col("place") - 1) / block_rows).cast("long").alias("block")), f"{folder}/placed")
     queries = placed.where(is_query)
     first = queries.where(F.col("ordering") == 0)
@@ -154,9 +156,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, id_col: s
     parts = -(-first.count() // QUERIES_AT_ONCE) or 1
     part = F.pmod(F.xxhash64("id"), F.lit(parts))
     reach = F.sequence(F.greatest(F.col("block") - width, F.lit(0)), F.least(F.col("block") + width, F.lit(last)))
-    asked = queries.select("ordering", "id", "vector", part.alias("part"), F.explode(reach).alias("block"))
+    asked = queries.select("size", "ordering", "id", "vector", part.alias("part"), F.explode(reach).alias("block"))
     rows = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
-    keys = ["ordering", "block", "part"]
+    keys = ["size", "ordering", "block", "part"]
     found = asked.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(
         lambda some, block: _nearest(some, block, k), FOUND)
     return _ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)

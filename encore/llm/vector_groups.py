@@ -1,7 +1,7 @@
 """Near-duplicate vectors: pairs with a cosine of 0.95 or more, and their groups.
 
-Equal vectors are one node from the start.  Nodes are dealt to shards, each shard gets a
-small-world graph (:mod:`encore.llm.graph_index`), and every node searches every shard.  A
+Equal vectors are one node from the start.  Nodes are dealt to shards of one length, each shard gets a
+small-world graph (:mod:`encore.llm.graph_index`), and every node searches every shard of its length.  A
 search whose whole beam is similar is repeated with a wider one.  In each task a sample of
 searches is checked against all vectors of the shard; while it misses links, all searches
 of the task widen.  Links are verified with double precision, and their components give
@@ -48,7 +48,7 @@ def _build(rows: pa.Table) -> pa.Table:
     graph = Graph.build(vectors)
     content = _pack(ids=rows.column("id").to_numpy(), copies=rows.column("copies").to_numpy(),
                     vectors=vectors, **{f"layer{i}": v for i, v in enumerate(graph.layers)})
-    return pa.table({"shard": rows.column("shard")[:1], "graph": pa.array([content], pa.binary())})
+    return pa.table({"size": rows.column("size")[:1], "shard": rows.column("shard")[:1], "graph": pa.array([content], pa.binary())})
 
 
 def find_links(graph: Graph, exact: np.ndarray, queries: np.ndarray, similarity: float,
@@ -115,20 +115,21 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     """
     folder = run_folder(table.sparkSession, "vector_groups")
     vectors = usable_vectors(table, id_col, vector_col)
-    nodes = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
-                        f"{folder}/nodes")
+    nodes = materialize(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                        .withColumn("size", F.size("vector")), f"{folder}/nodes")
     total = nodes.count()
     shards = max(SHARDS, -(-total // SHARD_VECTORS))
     parts = -(-total // QUERIES_AT_ONCE) or 1
     turn = F.xxhash64("id")
     dealt = nodes.withColumn("turn", turn).withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
-    graphs = materialize(dealt.groupBy("shard").applyInArrow(_build, "shard int, graph binary"),
+    graphs = materialize(dealt.groupBy("size", "shard").applyInArrow(_build, "size int, shard int, graph binary"),
                          f"{folder}/graphs")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = nodes.select("id", "vector", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts)).cast("int").alias("part"),
+    asked = nodes.select("id", "vector", "size", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(parts)).cast("int").alias("part"),
                          each(shards).alias("shard"))
     copies = graphs.withColumn("part", each(parts))
-    links = materialize(asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(
+    keys = ["size", "shard", "part"]
+    links = materialize(asked.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(
         _search(similarity), "id long, other long, linked long"), f"{folder}/links")
     counts = links.where("linked > 0").groupBy("id").agg(F.sum("linked").alias("linked"))
     groups = connected_components(links.where("linked = 0"), "id", "other")

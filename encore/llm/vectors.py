@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id, vector`` of rows whose vector can be compared.
+    """``id, vector`` of rows whose vector can be compared with others of its length.
 
-    Left out are vectors that are null, zero, of another length than the longest, or hold
-    a null or a number that is not finite.
+    Left out are vectors that are null, zero, or hold a null or a number that is not finite.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"),
                         F.col(vector_col).cast("array<double>").alias("vector"))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where((F.size("vector") == longest) & finite & F.exists("vector", lambda x: x != 0))
+    return rows.where(finite & F.exists("vector", lambda x: x != 0))
+
+
+def by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, pa.Table | pa.RecordBatch]:
+    """Rows apart by the length of their ``vector``."""
+    sizes = pc.list_value_length(rows.column("vector"))
+    return {size: rows.filter(pc.equal(sizes, size)) for size in pc.unique(sizes).to_pylist()}
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of an Arrow list column as rows of doubles."""
+    """Vectors of one length in an Arrow list column as rows of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)

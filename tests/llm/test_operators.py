@@ -224,3 +224,15 @@ def test_vector_groups_match_all_pairs(vectors):
     assert found[139].component_id == 100 and found[209].component_id == 200
     assert all(found[i].kept and found[i].n_links == 0 for i in range(300, 305))
     assert vector_groups.vector_groups(table.limit(0)).isEmpty()
+
+
+def test_vectors_are_compared_with_others_of_their_length(spark):
+    chance = np.random.default_rng(8)
+    # Made-up vectors: pairs of two lengths, and a single longer one.
+    rows = [row for size in (16, 20) for v in chance.normal(size=(20, size)) for row in (v, v * 1.01 + 1e-3)]
+    rows.append(chance.normal(size=50))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    nearest = curves.nearest_neighbours(table, F.col("id") >= 0, k=1).collect()
+    assert {(r.query_id, r.vec_id) for r in nearest} == {(i, i ^ 1) for i in range(80)}
+    groups = vector_groups.vector_groups(table).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in groups} == {(i, 1, i & ~1) for i in range(80)} | {(80, 0, 80)}
