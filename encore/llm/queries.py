@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from encore.llm.chat import conversation_digests, format_conversations
 from encore.llm.curves import nearest_neighbours
 from encore.llm.language import identify_language, train_profiles
+from encore.llm.line_quality import learn_quality, score_quality
 from encore.llm.packing import pack_documents
 from encore.llm.passages import repeated_passages
 from encore.llm.simhash import simhash_groups
+from encore.llm.source_audit import audit_sources
 from encore.llm.token_counts import count_tokens
 from encore.llm.toxicity import learn_toxicity, score_toxicity
 from encore.llm.vector_groups import vector_groups
 from encore.llm.vocab import tokenizer_path
+from encore.llm.whitening import whiten
 from encore.llm.word_codec import decode_ids, encode_texts
 from encore.sources.tables import load_table
 
@@ -97,3 +100,25 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, and whether it was held out of training."""
+    docs, labels = (load_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    scored = score_quality(docs, learn_quality(docs, labels.where(_fold(5) != 0)))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return audit_sources(load_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates, one row a component."""
+    found = whiten(load_table(spark, tables_dir, "embeddings"))
+    return (found.select("*", F.posexplode("whitened").alias("place", "coordinate"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n",
+                    F.col("deviation").cast("long").alias("deviation"),
+                    F.col("coordinate").alias("whitened"), F.get("explained", F.col("place")).alias("explained"),
+                    "identity_error"))
