@@ -20,6 +20,7 @@ terms of their own.  Repeated rows count as often as they occur; an empty table
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,8 +35,10 @@ TERMS_PER_SOURCE = 50
 SMOOTHING = 5
 BILLION = 1_000_000_000
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# UTF-8 bytes with A-Z in lower case; letters and all bytes beyond ASCII stay, others part terms.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
+# Distinct terms that a task counts at a time.
+TERMS_HELD = 500_000
 # Terms compared with a whole band at a time, and terms whose shares are compared at a time.
 BAND_ROWS = 512
 SHARE_ROWS = 4096
@@ -44,15 +47,37 @@ SHARE_ROWS = 4096
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, count, documents`` of documents with ``lang, source, text``.
 
-    Every occurrence is a row, as is every document's first; both are added up within a task
-    before the shuffle, so a very common term costs one row a task.
+    Tasks count their own documents first, so a very common term costs one row a task; a task
+    passes its counts on whenever it holds many.
     """
-    words = F.filter(F.split(F.translate("text", CAPITALS, CAPITALS.lower()), NO_LETTERS), lambda w: w != "")
-    found = F.concat(*[F.transform(terms, lambda w: F.struct(w.alias("term"), F.lit(first).alias("first")))
-                       for terms, first in ((F.col("words"), 0), (F.array_distinct("words"), 1))])
-    rows = docs.select("lang", "source", words.alias("words")).select("lang", "source", F.inline(found))
-    return rows.groupBy("lang", "source", "term").agg(
-        F.sum(1 - F.col("first")).alias("count"), F.sum("first").alias("documents"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (counts, documents) in found.items():
+                n = len(counts)
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.repeat(lang, n), "source": pa.repeat(source, n),
+                    "term": pa.array(list(counts), pa.binary()).cast(pa.string()),
+                    "count": pa.array(list(counts.values()), pa.int64()),
+                    "documents": pa.array([documents[t] for t in counts], pa.int64())})
+            found.clear()
+
+        for batch in batches:
+            for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
+                terms = text.as_buffer().to_pybytes().translate(LETTERS).split()
+                counts, documents = found[lang.as_py(), source.as_py()]
+                counts.update(terms)
+                documents.update(set(terms))
+            held = sum(len(counts) for counts, _ in found.values())
+            if held > TERMS_HELD:
+                yield from rows()
+        yield from rows()
+
+    return (docs.select("lang", "source", "text")
+            .mapInArrow(count, "lang string, source string, term string, count long, documents long")
+            .groupBy("lang", "source", "term")
+            .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
 
 
 def kept_terms(counts: DataFrame, documents: int = DOCUMENTS_WITH_TERM) -> DataFrame:
