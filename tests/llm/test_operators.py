@@ -14,7 +14,8 @@ from encore.llm.components import connected_components
 from encore.llm.vocab import tokenizer_path
 
 ODD_TEXTS = [None, "", "  ", "a  b", " a\n \nb ", "it's 'sting DON'T", "x<|endoftext|>y", "\x1ca\x1fb",
-             "café ΣΑΣ ½²Ⅷ 12345", "日本語 😀😀 ok", "w" * 3000, "one two three " * 3000]
+             "café ΣΑΣ ½²Ⅷ 12345", "日本語 😀😀 ok", "w" * 3000, "one two three " * 3000,
+             "J\u030c T\u0308 H\u0331 Y\u030a É E\u0301 ǰ İ I\u0307 ẞ"]
 # A column that shares its name with what operators add.
 SCHEMA = "doc_id long, text string, score string"
 
