@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from encore.llm.texts import each_text
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 # Text in any learned language scores above 0.4; codes and numbers stay below this.
@@ -90,8 +92,8 @@ def train_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, text in zip(batch.column("language").to_pylist(),
-                                      batch.column("text").to_pylist()):
-                grams, counts = count_ngrams(text or "")
+                                      each_text(batch.column("text"))):
+                grams, counts = count_ngrams(text)
                 yield pa.RecordBatch.from_pydict({
                     "language": pa.array([language] * len(grams), pa.string()),
                     "gram": pa.array(grams), "n": pa.array(counts)})
@@ -141,7 +143,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id_col: s
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Profiles(profiles, size)
         for batch in batches:
-            found = [known.closest(t or "") for t in batch.column("text").to_pylist()]
+            found = [known.closest(t) for t in each_text(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({
                 id_col: batch.column("id"), "lang_pred": pa.array([n for n, _ in found], pa.string()),
                 "score": pa.array([s for _, s in found], pa.float64())})
@@ -156,7 +158,7 @@ def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], text_col: s
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Profiles(profiles, size)
         for batch in batches:
-            found = (known.closest(t or "") for t in batch.column(text_col).to_pylist())
+            found = (known.closest(t) for t in each_text(batch.column(text_col)))
             yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in found],
                                         pa.bool_()))
 

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from encore.llm.texts import each_text
 from encore.llm.vocab import byte_level_encoder, share_vocabulary
 from encore.session import run_folder
 from encore.sources.tables import materialize
@@ -36,7 +37,7 @@ OPEN_SEQUENCES = 65_536
 # Pieces placed by one task: many enough that its last, unfilled sequences do not count.
 PIECES_PER_TASK = 100_000
 # Entries a task remembers before it starts afresh, about 150 bytes each.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 250_000
 # Marks that, behind a letter, are always tokens of their own.
 STOPS = ",.;:!?"
 
@@ -86,17 +87,6 @@ class WordIds(dict):
             return self.pack(text)
 
 
-_WORDS: dict[int, WordIds] = {}
-
-
-def _word_ids(vocabulary: str) -> WordIds:
-    key = hash(vocabulary)
-    if key not in _WORDS:
-        _WORDS.clear()
-        _WORDS[key] = WordIds(byte_level_encoder(vocabulary))
-    return _WORDS[key]
-
-
 def token_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
                  text_col: str = "text", length: int = SEQUENCE_LENGTH, end_id: int = 0,
                  with_ids: bool = False) -> DataFrame:
@@ -110,11 +100,11 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     end = struct.pack("<I", end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(shared.value)
+        words = WordIds(byte_level_encoder(shared.value))
         for batch in batches:
             rows, numbers, starts, sizes, sums, ids = [], *(array("q") for _ in range(4)), []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                data = words.text_ids(text or "") + end
+            for row, text in enumerate(each_text(batch.column("text"))):
+                data = words.text_ids(text) + end
                 total = len(data) // 4
                 start, stop, piece = 0, total % length or length, 0
                 while start < total:

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from encore.llm.components import connected_components, local_labels
+from encore.llm.texts import each_text
 from encore.session import run_folder
 from encore.sources.tables import materialize
 
@@ -66,8 +67,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t or "", shingle)
-                               for t in batch.column("text").to_pylist()], np.uint64)
+            prints = np.array([fingerprint(t, shingle)
+                               for t in each_text(batch.column("text"))], np.uint64)
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"),
                                               "print": pa.array(prints.view(np.int64))})
 

@@ -24,6 +24,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+from encore.llm.texts import each_text
+
 # Bounds of the training sample: documents, and characters of each.
 TRAINING_DOCUMENTS = 10_000
 TRAINING_CHARACTERS = 20_000
@@ -162,8 +164,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
         for batch in batches:
             scores = np.zeros(batch.num_rows)
             if model and batch.num_rows:
-                scores = model.scores(np.array([model.savings(t or "", compressors)
-                                                for t in batch.column("text").to_pylist()]))
+                scores = model.scores(np.array([model.savings(t, compressors)
+                                                for t in each_text(batch.column("text"))]))
             yield pa.RecordBatch.from_pydict({
                 id_col: batch.column("id"), "score": pa.array(scores, pa.float64()),
                 "predicted": pa.array((scores >= toxic_at).astype(np.int32))})
@@ -181,7 +183,7 @@ def keep_harmless(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = model.compressors()
         for batch in batches:
-            savings = [model.savings(t or "", compressors) for t in batch.column(text_col).to_pylist()]
+            savings = [model.savings(t, compressors) for t in each_text(batch.column(text_col))]
             scores = model.scores(np.array(savings).reshape(-1, 2))
             yield batch.filter(pa.array(scores < toxic_at))
 
