@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import batch, messages, recommend, streams
+from encore.plans import batch, discover, messages, recommend, streams
 from encore.session import build_session
 
 _SKIP = {"ingest", "decode_split", "publish", "encode_events", "table_source"}
@@ -26,7 +26,7 @@ _SKIP = {"ingest", "decode_split", "publish", "encode_events", "table_source"}
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plans modules that takes ``(spark, tables_dir)``."""
     found = {}
-    for module in (batch, messages, recommend, streams):
+    for module in (batch, discover, messages, recommend, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in _SKIP:
                 continue

@@ -36,6 +36,20 @@ def rejected_listens(play_counts: DataFrame) -> DataFrame:
     return play_counts.where(~is_listen())
 
 
+def repair_ids(records: DataFrame) -> DataFrame:
+    """``records`` with ``_user`` and ``_song``: ids without outer blanks, ASCII letters in one case."""
+    small, capital = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return records.withColumns({"_user": F.translate(F.trim("user_id"), capital, small),
+                                "_song": F.translate(F.trim("song_id"), small, capital)})
+
+
+def is_rating() -> Column:
+    """True for records of :func:`repair_ids` with well-formed ids and a finite count above 0."""
+    count = F.col("listen_count")
+    return F.coalesce(F.col("_user").rlike(r"^[0-9a-f]{40}\z") & F.col("_song").rlike(r"^SO[A-Z0-9]{16}\z")
+                      & (count > 0) & (count < float("inf")), F.lit(False))
+
+
 def training_flag(tid: Column | str = "tid", seed: int = SPLIT_SEED,
                   percent: int = TRAINING_PERCENT) -> Column:
     """True for records on the training side of the reproducible hash split.

@@ -15,6 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -128,7 +129,9 @@ class ModelStore:
     def latest_path(self) -> str | None:
         try:
             published = self.spark.read.parquet(f"{self.root}/published")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = published.orderBy(F.desc("version")).select("path").first()
         return row[0] if row else None

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from encore.operators import catalogue as cat
 from encore.operators import ranking, stats
 from encore.operators.dictionary import fit_catalogue_dictionary
+from encore.operators.indexed import IndexedListens
 from encore.operators.joins import join_dimension
-from encore.operators.listens import rejected_listens, union_events, with_split
+from encore.operators.listens import (
+    LISTEN_COLUMNS, is_rating, listens, rejected_listens, repair_ids, union_events, with_split,
+)
 from encore.plans.context import ListenContext
 from encore.schemas import CATALOGUE, EVENT_DOCUMENT, LISTENS
+from encore.session import run_folder
 from encore.sources.store import conform
-from encore.sources.tables import load_table, materialize, write_table
+from encore.sources.tables import load_table, write_table
 
 
 # ---------------------------------------------------------------- loading
@@ -77,21 +81,41 @@ def prepare_indexed_listens(spark: SparkSession, tables_dir: str,
                             output: str | None = None) -> DataFrame:
     """Index listens and catalogue with one shared dictionary and store them.
 
-    Writes ``indexed_listens``, ``rejected_listens`` (rows with a null id or
-    count), ``indexed_catalogue`` and the two dictionaries, under ``output`` or
-    the run folder, and returns the stored indexed listens.
+    Writes the indexed listens and their dictionaries as a store that later deliveries
+    extend (:class:`encore.operators.indexed.IndexedListens`), ``rejected_listens`` (rows with
+    a null id or count) and ``indexed_catalogue``, under ``output`` or a new run folder, and
+    returns the stored indexed listens.
     """
     play_counts = load_listens_with_schema(spark, tables_dir)
     catalogue = load_catalogue_with_schema(spark, tables_dir)
-    ctx = ListenContext.open(spark, tables_dir, "prepare_indexed_listens",
-                             play_counts=play_counts, folder=output)
-    folder = ctx.folder
-    dicts = ctx.dictionaries
+    folder = output or run_folder(spark, "prepare_indexed_listens")
+    store = IndexedListens(spark, folder).add(listens(play_counts))
     write_table(rejected_listens(play_counts), f"{folder}/rejected_listens")
-    write_table(dicts.encode_catalogue(catalogue), f"{folder}/indexed_catalogue")
-    indexed = ctx.coded.select("tid", "user_id", "song_id", "listen_count",
-                               "newuserid", "newsongid")
-    return materialize(indexed, f"{folder}/indexed_listens")
+    write_table(store.dictionaries().encode_catalogue(catalogue), f"{folder}/indexed_catalogue")
+    return store.listens()
+
+
+def extend_indexed_listens(spark: SparkSession, store: str, delivery: DataFrame) -> DataFrame:
+    """Index a new ``delivery`` of play counts on top of the listens stored under ``store``.
+
+    Known users and songs keep their codes and new ones are appended, so models and messages
+    made with the stored codes stay valid.  Returns all stored listens.
+    """
+    return IndexedListens(spark, store).add(listens(delivery)).listens()
+
+
+def clean_rating_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and plays per listener and song, from repaired ids and each record once.
+
+    Records with an impossible id or count are written, as exported, to ``rejects``.
+    """
+    folder = run_folder(spark, "clean_rating_matrix")
+    records = load_table(spark, tables_dir, "play_counts").select(*LISTEN_COLUMNS).distinct()
+    judged = repair_ids(records)
+    good = is_rating()
+    write_table(judged.where(~good).select(*LISTEN_COLUMNS), f"{folder}/rejects")
+    return (judged.where(good).groupBy(F.col("_user").alias("user_id"), F.col("_song").alias("song_id"))
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("listen_count").alias("plays")))
 
 
 def listen_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@
 the user and song dictionaries in the job's run folder, and exposes the coded
 listens, the reproducible train/test split and baseline inputs.  Everything
 is lazy except the dictionaries, which every coded view needs.
+
+With the session setting ``encore.indexedListens``, a folder that ``prepare_indexed_listens``
+wrote, jobs start from its stored listens and dictionaries and build none.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from encore.operators.dictionary import Dictionaries
-from encore.operators.listens import listens as keep_listens, training_flag
+from encore.operators.indexed import IndexedListens
+from encore.operators.listens import LISTEN_COLUMNS, listens as keep_listens, training_flag
 from encore.session import run_folder
 from encore.sources.tables import load_table
 
+INDEXED_SETTING = "encore.indexedListens"
+
 
 @dataclass
 class ListenContext:
@@ -32,11 +38,23 @@ class ListenContext:
     def open(cls, spark: SparkSession, tables_dir: str, job: str,
              play_counts: DataFrame | None = None, folder: str | None = None) -> "ListenContext":
         """Context over ``play_counts`` (default: the folder's table), writing to ``folder``."""
+        stored = spark.conf.get(INDEXED_SETTING, None)
+        if play_counts is None and stored:
+            return cls.stored(IndexedListens(spark, stored), tables_dir, job)
         if play_counts is None:
             play_counts = load_table(spark, tables_dir, "play_counts")
         return cls(spark, tables_dir, folder or run_folder(spark, job), play_counts,
                    keep_listens(play_counts))
 
+    @classmethod
+    def stored(cls, store: IndexedListens, tables_dir: str, job: str) -> "ListenContext":
+        """Context over stored indexed listens and their dictionaries."""
+        coded = store.listens()
+        ctx = cls(store.spark, tables_dir, run_folder(store.spark, job), coded, coded.select(*LISTEN_COLUMNS),
+                  store.dictionaries())
+        ctx.coded = coded
+        return ctx
+
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.tables_dir, name)
 

@@ -6,15 +6,17 @@ redelivery is the same message, while a resend under a new offset is a new one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from encore.functions.codec import decode_fields, encode_value, reject_reason
+from encore.operators.listens import events_of
 from encore.plans.context import ListenContext
-from encore.schemas import EVENT_DOCUMENT, MESSAGE_KEY
+from encore.schemas import EVENT, EVENT_COLUMNS, EVENT_DOCUMENT, MESSAGE_KEY
 from encore.session import run_folder
-from encore.sources.store import conform
-from encore.sources.tables import load_table, write_table
+from encore.sources.store import conform, read_collection, with_missing_fields, write_collection
+from encore.sources.tables import load_table, materialize, write_table
 from encore.sources.topic import write_messages
+from encore.streaming.ingest import judge
 
 DECODED_COLUMNS = MESSAGE_KEY + ["newuserid", "newsongid", "listen_count", "tid"]
 
@@ -52,11 +54,12 @@ def decode_split(messages: DataFrame, folder: str, allow_brackets: bool = True)
 
     Returns the accepted events, read back from storage.
     """
-    verdict = with_verdict(distinct_messages(messages), allow_brackets)
-    staged = verdict.select(*MESSAGE_KEY, "value", "reason", "newuserid", "newsongid",
-                            "listen_count", "tid",
-                            F.when(F.col("reason").isNull(), F.lit("accepted"))
-                            .otherwise(F.lit("rejected")).alias("status"))
+    # Checks first: accepted messages then meet their copies as numbers, without their text.
+    verdict = with_verdict(messages.select(*MESSAGE_KEY, "value"), allow_brackets)
+    accepted = F.col("reason").isNull()
+    staged = verdict.withColumns({"value": F.when(~accepted, F.col("value")),
+                                  "status": F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
+                                  }).distinct()
     write_table(staged, folder, partition_by=["status"])
     # The filter on the partition column prunes the rejected folder from the scan.
     stored = messages.sparkSession.read.parquet(folder)
@@ -96,6 +99,45 @@ def message_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def stored_and_sent(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every event once, with the number of stored documents and of valid messages that hold it.
+
+    Events are the same if all four fields agree, null equal to null.
+    """
+    sent = judge(messages).where(F.col("reason").isNull())
+    rows = (events_of(stored).withColumns({"stored": F.lit(1), "sent": F.lit(0)})
+            .unionByName(events_of(sent).withColumns({"stored": F.lit(0), "sent": F.lit(1)})))
+    return rows.groupBy(*EVENT_COLUMNS).agg(F.sum("stored").alias("stored"), F.sum("sent").alias("sent"))
+
+
+def rebuild_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log after an outage, written anew: events stored, only in the topic, or both."""
+    stored = conform(load_table(spark, tables_dir, "stored_events"), EVENT_DOCUMENT)
+    events = stored_and_sent(stored, load_table(spark, tables_dir, "listen_messages"))
+    return materialize(events, f"{run_folder(spark, 'rebuild_event_log')}/events")
+
+
+DOCUMENT_SCHEMA = T.StructType(EVENT.fields + [T.StructField("source", T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType())]))])
+
+
+def event_documents(spark: SparkSession, tables_dir: str, fmt: str = "json",
+                    path: str | None = None) -> DataFrame:
+    """Append streamed events to a collection of event documents and read it all back.
+
+    Documents leave out fields that are null.  Those of streamed events say where they came
+    from in a nested ``source``.  The schema is inferred from the documents; a field that none
+    of them has is null.
+    """
+    path = path or f"{run_folder(spark, 'event_documents')}/events"
+    write_collection(load_table(spark, tables_dir, "stored_events"), fmt, path)
+    new = judge(load_table(spark, tables_dir, "listen_messages")).where(F.col("reason").isNull())
+    write_collection(new.select(*EVENT_COLUMNS, F.struct(*MESSAGE_KEY).alias("source")), fmt, path)
+    found = with_missing_fields(read_collection(spark, fmt, path), DOCUMENT_SCHEMA)
+    return found.select(*EVENT_COLUMNS, *[F.col(f"source.{name}") for name in MESSAGE_KEY])
+
+
 def encode_events(spark: SparkSession, tables_dir: str, brackets: bool) -> DataFrame:
     """Stored events with all four fields as message values."""
     stored = conform(load_table(spark, tables_dir, "stored_events"), EVENT_DOCUMENT)

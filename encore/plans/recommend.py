@@ -1,13 +1,15 @@
 """Model jobs: fit, evaluate, recommend and blend.
 
 All jobs fit on the training side of the hash split of coded listens and score
-the test side.  A fitted model is published to the session's model store
-(``<shared>/encore/models/listens``): each fit becomes a new version and
-replaces the previous one as the current model.
+the test side.  A fitted model is published to a model store of its folder of
+tables (under ``<shared>/encore/models/listens``): each fit becomes a new version
+and replaces the previous one as the current model.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -31,16 +33,17 @@ TOP_SONGS = 3
 SCORED_COLUMNS = ["tid", "newuserid", "newsongid", "listen_count", "prediction"]
 
 
-def model_store(spark: SparkSession, name: str = MODEL_STORE) -> als.ModelStore:
-    """The session's versioned store of recommender models."""
-    return als.ModelStore(spark, store_folder(spark, name))
+def model_store(spark: SparkSession, listens: str) -> als.ModelStore:
+    """The shared, versioned store of models fitted on the listens of one folder of tables."""
+    name = hashlib.md5(listens.rstrip("/").encode()).hexdigest()[:16]
+    return als.ModelStore(spark, store_folder(spark, f"{MODEL_STORE}/{name}"))
 
 
 def fit_training(ctx: ListenContext, publish: bool = False) -> ALSModel:
     """Fit the model on the training listens; with ``publish``, make it the current model."""
     model = als.fit_als(ctx.training)
     if publish:
-        model_store(ctx.spark).publish(model, note=f"training listens of {ctx.tables_dir}")
+        model_store(ctx.spark, ctx.tables_dir).publish(model, note=f"training listens of {ctx.tables_dir}")
     return model
 
 
@@ -132,7 +135,7 @@ def flatten_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reload_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score test listens with the model as loaded back from the store."""
     ctx = ListenContext.open(spark, tables_dir, "reload_model_scores")
-    store = model_store(spark)
+    store = model_store(spark, tables_dir)
     fitted = als.fit_als(ctx.training)
     path = store.publish(fitted, note="reload check")
     return scored_test(ctx, ALSModel.load(path))
@@ -255,6 +258,6 @@ def retrain_on_history_and_events(spark: SparkSession, tables_dir: str) -> DataF
     """Refit on all history and events, publish the model, refresh 20 songs per user."""
     ctx = ListenContext.open(spark, tables_dir, "retrain_on_history_and_events")
     model = als.fit_als(history_and_events(ctx))
-    model_store(spark).publish(model, note=f"history and events of {ctx.tables_dir}")
+    model_store(spark, tables_dir).publish(model, note=f"history and events of {ctx.tables_dir}")
     recs = als.recommend_for_users(model, CANDIDATES_PER_USER)
     return materialize(recs, f"{ctx.folder}/user_recommendations")

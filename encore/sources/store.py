@@ -32,6 +32,30 @@ def write_collection(df: DataFrame, fmt: str = "parquet", path: str | None = Non
         writer.save()
 
 
+def with_missing_fields(documents: DataFrame, schema: T.StructType) -> DataFrame:
+    """Documents bound to ``schema``; fields that no document has, nested ones too, are null.
+
+    An inferred schema knows only the fields it met.
+    """
+    def bind(found: T.StructType, wanted: T.StructType, path: str = "") -> list[Column]:
+        out = []
+        for field in wanted.fields:
+            name = f"{path}`{field.name}`"
+            if field.name not in found.names:
+                column = F.lit(None).cast(field.dataType)
+            elif isinstance(field.dataType, T.StructType):
+                inner = F.struct(*bind(found[field.name].dataType, field.dataType, f"{name}."))
+                column = F.when(F.col(name).isNotNull(), inner)
+            elif isinstance(field.dataType, T.IntegerType):
+                column = whole_int(F.col(name).cast("double"), field.name)
+            else:
+                column = F.col(name).cast(field.dataType)
+            out.append(column.alias(field.name))
+        return out
+
+    return documents.select(*bind(documents.schema, schema))
+
+
 def whole_int(column: Column, name: str) -> Column:
     """Cast a whole-number double to int; a fraction or out-of-range value raises.
 

@@ -1,15 +1,16 @@
-"""Streaming ingest: decode listen messages and append them to the event log.
-
-A message counts once per ``(topic, partition, offset)``.  Streams find first
-deliveries with a keyed streaming aggregation (:func:`first_deliveries`), which
-combines copies inside each task before the shuffle; its state keeps the keys
-seen (use the RocksDB provider at scale).  No watermark is set, so every
-message counts however late it arrives.  Each micro-batch then writes its valid events to the event log and its invalid messages, with the
-reason, to the rejects log, both through exactly-once batch folders.
+"""Streaming ingest: decode listen messages once and feed every output from them.
+
+A topic is read by one stream.  Each micro-batch judges and decodes its messages, keeps the
+first delivery of each ``(topic, partition, offset)`` (:mod:`encore.streaming.seen`) and hands
+them to the stream's outputs: the event log, the rejects log, scores, running totals, charts.
+Each output writes the batch to its own folder with overwrite.  If a batch fails between two
+outputs, Spark runs it again with the same messages, and every output writes the same rows
+again; none is lost or repeated.  No watermark is set: a message counts however late it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.codec import decode_fields, reject_reason
 from encore.schemas import MESSAGE_KEY
+from encore.streaming.seen import SeenOffsets
 from encore.streaming.sinks import read_log, write_batch
 
 EVENT_LOG_SCHEMA = T.StructType([
@@ -41,30 +43,20 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per message key with the first and last micro-batch it was seen in.
+# Writes one micro-batch of judged new messages; its number names the folder.
+Output = Callable[[DataFrame, int], None]
 
-    A streaming aggregation rather than ``dropDuplicates``: copies of a message
-    are combined inside each task before the shuffle, so even a message whose
-    copies fill a large share of a batch costs one row per task.  Run in update
-    mode, a key is emitted in every batch that delivers it; its first delivery is
-    the batch where first and last seen agree (batch timestamps differ between
-    batches and are restored on replay).  Copies are identical, so any copy's
-    value is the message.
-    """
-    stamped = messages.withColumn("_seen", F.current_timestamp())
-    return stamped.groupBy(*MESSAGE_KEY).agg(
-        F.first("key").alias("key"), F.first("value").alias("value"),
-        F.first("msg_time").alias("msg_time"),
-        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
 
+def judge(messages: DataFrame, allow_brackets: bool = True) -> DataFrame:
+    """Distinct messages with the event they hold, or the ``reason`` and text of their rejection.
 
-def judge_batch(batch: DataFrame, allow_brackets: bool = True) -> DataFrame:
-    """Within one micro-batch of :func:`first_deliveries`: new messages, judged and decoded."""
-    new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-    return new.select(*MESSAGE_KEY, "value", "msg_time",
-                      reject_reason("value", allow_brackets).alias("reason"),
-                      *decode_fields("value", allow_brackets))
+    Copies are equal in every column.  Checks come first, so that numbers rather than texts
+    are compared to find them.
+    """
+    reason = reject_reason("value", allow_brackets)
+    return messages.select(*MESSAGE_KEY, "msg_time", reason.alias("reason"),
+                           F.when(reason.isNotNull(), F.col("value")).alias("value"),
+                           *decode_fields("value", allow_brackets)).distinct()
 
 
 def valid_events(judged: DataFrame, with_time: bool = False) -> DataFrame:
@@ -102,27 +94,37 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def start_ingest(messages: DataFrame, log: EventLog, trigger: dict | None = None,
-                 allow_brackets: bool = True, name: str = "ingest") -> StreamingQuery:
-    """Start appending valid events to ``log.events`` and rejects to ``log.rejects``.
-
-    Copies are combined by :func:`first_deliveries`.
-    """
-    stream = first_deliveries(messages)
+def start_stream(messages: DataFrame, checkpoint: str, outputs: Sequence[Output],
+                 trigger: dict | None = None, allow_brackets: bool = True) -> StreamingQuery:
+    """Feed the new messages of every micro-batch to all ``outputs``, in order."""
+    seen = SeenOffsets(messages.sparkSession, f"{checkpoint}-seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_batch(batch, allow_brackets)
-        judged.persist()
-        write_batch(valid_events(judged), log.events, batch_id)
-        write_batch(judged.where(F.col("reason").isNotNull())
-                    .select(*REJECT_SCHEMA.fieldNames()), log.rejects, batch_id)
-        judged.unpersist()
-
-    writer = (stream.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", log.checkpoint(name)))
+        new = seen.new_messages(judge(batch, allow_brackets), batch_id).persist()
+        for output in [*outputs, seen.add]:
+            output(new, batch_id)
+        new.unpersist()
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
 
+def log_output(log: EventLog) -> Output:
+    """Append valid events to ``log.events`` and rejects to ``log.rejects``."""
+    def write(new: DataFrame, batch_id: int) -> None:
+        write_batch(valid_events(new), log.events, batch_id)
+        write_batch(new.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()),
+                    log.rejects, batch_id)
+    return write
+
+
+def start_ingest(messages: DataFrame, log: EventLog, trigger: dict | None = None,
+                 allow_brackets: bool = True, name: str = "ingest",
+                 outputs: Sequence[Output] = ()) -> StreamingQuery:
+    """Start appending events and rejects to ``log``, and feed further ``outputs`` from the same read."""
+    return start_stream(messages, log.checkpoint(name), [log_output(log), *outputs], trigger, allow_brackets)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger to finish."""
     query.awaitTermination()

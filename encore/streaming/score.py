@@ -8,15 +8,15 @@ model's distributed ``transform`` on the batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators import model as als
 from encore.operators.listens import union_events
-from encore.streaming.ingest import (
-    EventLog, apply_trigger, first_deliveries, judge_batch, valid_events,
-)
+from encore.streaming.ingest import EventLog, Output, start_ingest, valid_events
 from encore.streaming.sinks import read_log, write_batch
 
 # A refit happens whenever the stored event count passes a multiple of this.
@@ -40,25 +40,18 @@ class CurrentModel:
         return self.model
 
 
-def start_scoring(messages: DataFrame, log: EventLog, store: als.ModelStore,
-                  trigger: dict | None = None, name: str = "score") -> StreamingQuery:
-    """Append events, their scores and the rejects of every micro-batch."""
+def scores_output(log: EventLog, store: als.ModelStore) -> Output:
+    """Write the events of every micro-batch with their scores to ``<log>/scored``."""
     current = CurrentModel(store)
+    return lambda new, batch_id: write_batch(
+        als.score(current.get(), valid_events(new)), f"{log.root}/scored", batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_batch(batch)
-        judged.persist()
-        events = valid_events(judged)
-        write_batch(events, log.events, batch_id)
-        write_batch(judged.where(F.col("reason").isNotNull())
-                    .select("topic", "partition", "offset", "value", "reason"),
-                    log.rejects, batch_id)
-        write_batch(als.score(current.get(), events), f"{log.root}/scored", batch_id)
-        judged.unpersist()
 
-    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", log.checkpoint(name)))
-    return apply_trigger(writer, trigger).start()
+def start_scoring(messages: DataFrame, log: EventLog, store: als.ModelStore,
+                  trigger: dict | None = None, name: str = "score",
+                  outputs: Sequence[Output] = ()) -> StreamingQuery:
+    """Append the events, scores and rejects of every micro-batch, and feed further ``outputs``."""
+    return start_ingest(messages, log, trigger, name=name, outputs=[scores_output(log, store), *outputs])
 
 
 def retrain_due(before: int, after: int, every: int = RETRAIN_EVERY) -> bool:
@@ -81,9 +74,7 @@ def start_retraining(messages: DataFrame, log: EventLog, history: DataFrame,
     spark = messages.sparkSession
     stored_count = stored.count()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = valid_events(judge_batch(batch))
-        write_batch(events, log.events, batch_id)
+    def learn(new: DataFrame, batch_id: int) -> None:
         logged = spark.read.parquet(log.events)
         after = stored_count + logged.count()
         before = after - logged.where(F.col("batch_id") == batch_id).count()
@@ -95,9 +86,7 @@ def start_retraining(messages: DataFrame, log: EventLog, history: DataFrame,
         store.publish(model, note=f"retrained after batch {batch_id}")
         write_batch(als.recommend_for_users(model, k), f"{log.root}/recommendations", batch_id)
 
-    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", log.checkpoint(name)))
-    return apply_trigger(writer, trigger).start()
+    return start_ingest(messages, log, trigger, name=name, outputs=[learn])
 
 
 def start_test_then_learn(messages: DataFrame, log: EventLog, stored: DataFrame,
@@ -111,8 +100,7 @@ def start_test_then_learn(messages: DataFrame, log: EventLog, stored: DataFrame,
     """
     spark = messages.sparkSession
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(valid_events(judge_batch(batch)), log.events, batch_id)
+    def learn(new: DataFrame, batch_id: int) -> None:
         logged = spark.read.parquet(log.events)
         known = union_events(stored, logged.where(F.col("batch_id") < batch_id))
         model = als.fit_als(known.dropna(subset=["newuserid", "newsongid", "listen_count"]))
@@ -125,9 +113,7 @@ def start_test_then_learn(messages: DataFrame, log: EventLog, stored: DataFrame,
                                F.sum(F.pow(score - F.col("listen_count"), 2)).alias("squared_error")),
                     f"{log.root}/errors", batch_id)
 
-    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", log.checkpoint(name)))
-    return apply_trigger(writer, trigger).start()
+    return start_ingest(messages, log, trigger, name=name, outputs=[learn])
 
 
 def read_errors(log: EventLog, spark) -> DataFrame:

@@ -1,15 +1,13 @@
 """Running and windowed listening statistics over the message stream.
 
-Each micro-batch takes the messages delivered for the first time
-(:func:`encore.streaming.ingest.first_deliveries`, which combines copies before
-the shuffle), decodes them, and writes its *partial* totals per key (and per
-window) to its own batch folder (see :mod:`encore.streaming.sinks`).  The
-batch aggregation combines rows inside each task first, so a hot song or a hot
-window costs one row per task.  Current totals are the sums of the partials;
-totals of an existing event log are added once, by key, when they are read.
-
-The only streaming state is the set of message keys seen.  Windowed totals keep
-no state at all, so every message counts in its windows however late it is.
+Each is an output of a message stream (:mod:`encore.streaming.ingest`): a micro-batch writes
+its *partial* totals per key (and per window) to its own batch folder (see
+:mod:`encore.streaming.sinks`).  The batch aggregation combines rows inside each task first,
+so a hot song or a hot window costs one row per task.  Current totals are the sums of the
+partials, readable while the stream runs; totals of an existing event log are added once, by
+key, when they are read.  Events without a code or count form a group of their own.
+
+Windows keep no state, so every message counts in its windows however late it is.
 Windows are ``window(msg_time, length, slide)``, starting at multiples of the
 slide from the epoch.
 """
@@ -21,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.streaming.ingest import apply_trigger, first_deliveries, judge_batch, valid_events
+from encore.streaming.ingest import Output, start_stream, valid_events
 from encore.streaming.sinks import read_log, write_batch
 
 PARTS = ["events", "plays", "counted"]
@@ -48,15 +46,15 @@ def sum_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     return combined.withColumn("events", F.coalesce("events", F.lit(0)).cast("long"))
 
 
+def totals_output(keys: Sequence[str], sink: str) -> Output:
+    """Write each micro-batch's per-key totals of valid events to ``sink``."""
+    return lambda new, batch_id: write_batch(partial_totals(valid_events(new), keys), sink, batch_id)
+
+
 def start_running_totals(messages: DataFrame, keys: Sequence[str], sink: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Write each micro-batch's per-key totals of newly delivered valid events to ``sink``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial_totals(valid_events(judge_batch(batch)), keys), sink, batch_id)
-
-    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    """A stream that keeps only per-key totals, in ``sink``."""
+    return start_stream(messages, checkpoint, [totals_output(keys, sink)], trigger)
 
 
 def running_totals(spark: SparkSession, sink: str, keys: Sequence[str],
@@ -76,16 +74,16 @@ def window_partials(events: DataFrame, length: str, slide: str, keys: Sequence[s
                           F.col("_window.end").alias("window_end"), *keys, *PARTS)
 
 
+def windows_output(length: str, slide: str, keys: Sequence[str], sink: str) -> Output:
+    """Write each micro-batch's per-window (and key) totals of valid events to ``sink``."""
+    return lambda new, batch_id: write_batch(
+        window_partials(valid_events(new, with_time=True), length, slide, keys), sink, batch_id)
+
+
 def start_window_totals(messages: DataFrame, length: str, slide: str, keys: Sequence[str],
                         sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each micro-batch's per-window (and key) totals of new valid events to ``sink``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = valid_events(judge_batch(batch), with_time=True)
-        write_batch(window_partials(events, length, slide, keys), sink, batch_id)
-
-    writer = (first_deliveries(messages).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    """A stream that keeps only per-window (and key) totals, in ``sink``."""
+    return start_stream(messages, checkpoint, [windows_output(length, slide, keys, sink)], trigger)
 
 
 def window_totals(spark: SparkSession, sink: str, keys_schema: Sequence[T.StructField]) -> DataFrame:

@@ -24,7 +24,7 @@ def test_prepare_writes_rejects_and_catalogue(spark):
     expected = batch.index_catalogue(spark, ODD)
     assert sorted(map(tuple, stored.select(*expected.columns).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
-    users = spark.read.parquet(f"{out}/dictionary").where("kind = 'user'")
+    users = spark.read.parquet(f"{out}/dictionaries/0/dictionary").where("kind = 'user'")
     assert users.select(F.max("code")).first()[0] == users.count() - 1
 
 
@@ -41,7 +41,7 @@ def test_decode_rejects_equal_quarantine(spark):
 
 def test_batch_blend_report_and_model(spark):
     tables = os.path.join(data_root(), "sf0.001")
-    store = model_store(spark)
+    store = model_store(spark, tables)
     before = store.latest_path()
     blended = recommend.batch_recommend_blend(spark, tables)
     assert store.latest_path() != before

@@ -1,20 +1,24 @@
 """Streaming jobs on small made-up message segments: dedup, replays, windows, models."""
 
 import datetime as dt
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F, types as T
 
 from encore.plans import streams
 from encore.operators import model as als
+from encore.operators.listens import union_events
 from encore.session import run_folder
 from encore.sources.topic import read_message_folder_stream
 from encore.streaming import stats
 from encore.streaming.ingest import EventLog, drain, start_ingest
-from encore.streaming.score import start_scoring
+from encore.streaming.score import latest_recommendations, start_retraining, start_scoring
+from encore.streaming.seen import SeenOffsets
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -53,6 +57,86 @@ def test_ingest_dedups_across_batches_and_replays_add_nothing(spark, tmp_path):
     assert sorted(r.offset for r in log.read_events(spark).collect()) == [0, 1, 3, 5]
 
 
+def test_offsets_are_remembered_across_merges(spark):
+    seen = SeenOffsets(spark, run_folder(spark, "seen_test"), merge_every=2)
+    rng, taken = random.Random(4), set()
+    for batch_id in range(6):
+        offsets = {("t", rng.randrange(2), rng.choice([0, 1, 32767, 32768, 32769, 10**12]) + rng.randrange(5))
+                   for _ in range(12)}
+        batch = spark.createDataFrame(list(offsets), "topic string, partition int, offset long")
+        for _ in range(2):      # the second time as a replay
+            new = seen.new_messages(batch, batch_id)
+            assert {tuple(r) for r in new.collect()} == offsets - taken
+            seen.add(new, batch_id)
+        taken |= offsets
+
+
+def test_a_batch_that_fails_between_two_outputs_loses_and_repeats_nothing(spark, tmp_path):
+    topic = tmp_path / "topic"
+    write_segment(topic, "a", [(0, "1,2,3.0,10", 0), (1, "bad", 1)])
+    write_segment(topic, "b", [(0, "1,2,3.0,10", 0), (2, "1,2,4.0,11", 2)])
+    log = EventLog(run_folder(spark, "failure_test"))
+    broken = [True]
+
+    def fail_once(new, batch_id):
+        if batch_id == 1 and broken.pop():
+            raise OSError("made-up failure after the event log was written")
+
+    def start():
+        source = read_message_folder_stream(spark, str(topic), max_files_per_trigger=1)
+        return start_ingest(source, log, outputs=[fail_once, stats.totals_output([], f"{log.root}/count")])
+
+    with pytest.raises(StreamingQueryException):
+        drain(start())
+    assert log.read_events(spark).count() == 2      # written by the batch that failed
+    broken.append(False)
+    drain(start())
+    assert sorted(r.offset for r in log.read_events(spark).collect()) == [0, 2]
+    assert [r.offset for r in log.read_rejects(spark).collect()] == [1]
+    assert stats.running_totals(spark, f"{log.root}/count", [], []).first().events == 2
+
+
+def test_scoring_keeps_reports_of_the_same_events(spark, tables_dir):
+    live = streams.Live(folder=run_folder(spark, "reports_test"))
+    scored = streams.stream_score_store(spark, tables_dir, live)
+    reports = streams.running_reports(spark, live.folder)
+    assert reports["event_count"].first().events == scored.count() > 0
+    for name, key in (("song_popularity", "newsongid"), ("user_activity", "newuserid")):
+        expected = scored.groupBy(key).agg(F.count("*").alias("events"), F.round(F.sum("listen_count"), 6))
+        found = reports[name].select(key, "events", F.round("plays", 6))
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_a_late_message_corrects_its_day(spark, tmp_path):
+    day = 86400
+    topic = tmp_path / "topic"
+    write_segment(topic, "a", [(0, "1,7,2.0,1", 0), (1, "2,8,3.0,2", 1), (2, "1,8,1.0,3", day)])
+    folder = run_folder(spark, "charts_test")
+    live = streams.Live({"folder": str(topic)}, folder=folder)
+    chart = lambda: [tuple(r)[1:] for r in streams.stream_daily_charts(spark, "", live).orderBy("chart_date", "rank").collect()]
+    assert chart() == [(1, 8, 3.0, 1, None), (2, 7, 2.0, 1, None), (1, 8, 1.0, 1, 1)]
+    write_segment(topic, "b", [(3, "3,7,2.0,4", 5), (0, "1,7,2.0,1", 0)])
+    assert chart() == [(1, 7, 4.0, 2, None), (2, 8, 3.0, 1, None), (1, 8, 1.0, 1, 2)]
+
+
+def test_retraining_learns_history_stored_and_streamed_events(spark, tmp_path):
+    # Made-up events: 15 are known, 4 arrive (no refit at 19), then one more makes 20.
+    rows = [(u, s, float(1 + (u * s) % 5), u * 5 + s) for u in range(4) for s in range(5)]
+    schema = "newuserid int, newsongid int, listen_count double, tid long"
+    history, stored = spark.createDataFrame([(9, 9, 2.0, 99)], schema), spark.createDataFrame(rows[:15], schema)
+    topic, log = tmp_path / "topic", EventLog(run_folder(spark, "retrain_test"))
+    store = als.ModelStore(spark, f"{log.root}/models")
+    for name, events in (("a", rows[15:19]), ("b", rows[19:])):
+        write_segment(topic, name, [(tid, f"{u},{s},{n},{tid}", tid) for u, s, n, tid in events])
+        drain(start_retraining(read_message_folder_stream(spark, str(topic)), log, history, stored, store, k=2))
+        assert (store.latest_path() is None) == (name == "a")
+    expected = als.recommend_for_users(als.fit_als(union_events(history, stored, spark.createDataFrame(rows[15:], schema))), 2)
+    found = latest_recommendations(log, spark)
+    assert {r.newuserid for r in found.collect()} == {0, 1, 2, 3, 9}
+    scores = lambda table: {r.newuserid: [round(x.rating, 2) for x in r.recommendations] for r in table.collect()}
+    assert scores(found) == scores(expected)
+
+
 def test_sliding_windows(spark, tmp_path):
     topic = tmp_path / "topic"
     write_segment(topic, "a", [(0, "1,1,1.0,1", 0), (1, "1,1,1.0,2", 99)])
