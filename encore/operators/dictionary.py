@@ -24,6 +24,8 @@ from encore.sources.tables import materialize, write_table
 # per session with spark.conf.set("encore.dictionary.rowsPerPartition", ...).
 ROWS_PER_PARTITION = 2_000_000
 
+DICTIONARY_COLUMNS = "id string, code int, listens long, plays double, kind string"
+
 
 def range_partitions(counts: DataFrame) -> int:
     """Range partitions for ranking ``counts`` (a written table, counted from metadata).
@@ -75,7 +77,12 @@ def rank_all_kinds(counts: DataFrame, path: str) -> DataFrame:
         "kind", "id", (F.col("_position") - F.col("_first")).cast("int").alias("code"),
         "listens", "plays")
     write_table(coded, path, partition_by=["kind"])
-    return counts.sparkSession.read.parquet(path)
+    return read_dictionary(counts.sparkSession, path)
+
+
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """A written dictionary of all kinds; one without ids has no files to tell its columns."""
+    return spark.read.schema(DICTIONARY_COLUMNS).parquet(path)
 
 
 def build_dictionary(listens: DataFrame, id_col: str, code_col: str, path: str) -> DataFrame:
@@ -121,7 +128,7 @@ class Dictionaries:
     def load(cls, spark: SparkSession, folder: str) -> "Dictionaries":
         """The dictionaries a previous build wrote to ``folder``."""
         loaded = cls(None, folder)
-        loaded._all = spark.read.parquet(f"{folder}/dictionary")
+        loaded._all = read_dictionary(spark, f"{folder}/dictionary")
         return loaded
 
     def _coded(self, kind: str, id_col: str, code_col: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from encore.operators.dictionary import Dictionaries, id_counts, rank_all_kinds
+from encore.operators.dictionary import Dictionaries, id_counts, rank_all_kinds, read_dictionary
 from encore.operators.listens import LISTEN_COLUMNS
 from encore.sources.tables import materialize, write_table
 
@@ -86,7 +86,7 @@ class IndexedListens:
         if latest is None:
             current = Dictionaries.build(listens, folder)
         else:
-            known = self.spark.read.parquet(f"{self.root}/dictionaries/{latest}/dictionary")
+            known = read_dictionary(self.spark, f"{self.root}/dictionaries/{latest}/dictionary")
             extend_dictionary(known, listens, folder)
             current = Dictionaries.load(self.spark, folder)
         write_table(current.encode(listens).select(*INDEXED_COLUMNS), f"{self.root}/listens/delivery={number}")

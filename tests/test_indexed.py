@@ -31,6 +31,13 @@ def test_codes_stay_and_new_ids_follow(spark):
         (1, 1, 0), (2, 0, 0), (3, 0, 1), (4, 3, 1), (5, 2, 0), (6, 2, 2), (7, 1, 1), (8, 1, 1)}
 
 
+def test_a_store_can_start_empty_and_a_delivery_can_hold_known_ids_only(spark):
+    store = IndexedListens(spark, run_folder(spark, "indexed_test"))
+    for rows in ([], [(1, "a", "s", 1.0)], [(2, "a", "s", 1.0)]):
+        store.add(spark.createDataFrame(rows, SCHEMA))
+    assert codes(store, "user") == {"a": (0, 2, 2.0)} and store.listens().count() == 2
+
+
 def test_a_delivery_that_failed_half_way_is_written_again(spark, monkeypatch):
     store = IndexedListens(spark, run_folder(spark, "indexed_test"))
     store.add(spark.createDataFrame([(1, "a", "s", 1.0)], SCHEMA))
