@@ -1,11 +1,11 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are trained on labelled text.  Both start with the same
-ordinary text; the toxic one goes on with the word beginnings that set toxic texts
-apart, the ordinary one with filler of equal length.  A window of text that the toxic
-dictionary compresses better than the ordinary one holds such words.  The largest and
-the mean saving over a text's windows become a score from 0 to 1 through a logistic
-curve fitted on labelled texts that the dictionaries have not seen.
+Two zstandard dictionaries are trained on labelled text.  Both start with the same passages
+of ordinary text; the toxic one goes on with the word beginnings that set toxic texts apart,
+the ordinary one with filler of equal length.  A window of text that the toxic dictionary
+compresses better than the ordinary one holds such words.  The largest and the mean saving over
+a text's windows become a score from 0 to 1 through a logistic curve fitted on labelled texts
+that the dictionaries have not seen.
 
 Whole texts are scored.  Null texts count as empty: no window, no saving.  Without
 labelled texts of both kinds every score is 0.  Repeated rows score alike; an empty
@@ -25,11 +25,19 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from encore.llm.texts import each_text
+from encore.session import run_folder
+from encore.sources.tables import materialize
 
-# Bounds of the training sample: documents, and characters of each.
+# Bound of the training sample, in documents.
 TRAINING_DOCUMENTS = 10_000
-TRAINING_CHARACTERS = 20_000
 BACKGROUND_BYTES = 16_384
+# Characters taken from one text for a dictionary.
+PASSAGE = 200
+# Word beginnings compared with each other, and those kept.
+CANDIDATES = 2_000
+MARKS = 40
+# Toxic texts that must hold a word beginning; fewer may do so by chance.
+LEAST_TEXTS = 5
 WINDOW_BYTES = 200
 # Neighbouring windows share this much, so that no word is lost between them.
 OVERLAP_BYTES = 16
@@ -44,35 +52,58 @@ def _starts(text: str) -> set[str]:
             for k in range(4, min(len(word), LONGEST_START) + 1)}
 
 
-def distinctive_starts(toxic: list[str], ordinary: list[str], most: int = 40) -> list[str]:
-    """Word beginnings found far more often in toxic texts, each adding texts to the cover."""
-    found = [_starts(t) for t in toxic]
-    inside, outside = Counter(), Counter()
-    for starts in found:
-        inside.update(starts)
-    for text in ordinary:
-        outside.update(_starts(text))
-    n1, n0 = len(toxic), len(ordinary)
-
-    def apart(start: str) -> float:
-        share = (inside[start] + outside[start]) / (n1 + n0)
-        return (inside[start] / n1 - outside[start] / n0) / (share * (1 - share) + 1e-9) ** 0.5
-
-    least = max(2, 0.01 * n1)
-    ranked = sorted((s for s, n in inside.items() if n >= least and n / n1 > 20 * outside[s] / n0),
-                    key=lambda s: (-apart(s), -len(s), s))
-    kept: list[str] = []
-    covered = np.zeros(n1, int)
-    for start in ranked:
-        if len(kept) == most:
-            break
-        if any(k.startswith(start) and inside[start] <= 1.25 * inside[k] for k in kept):
-            continue
-        holders = np.fromiter((start in s for s in found), bool, n1)
-        if (holders & (covered < 3)).sum() >= least:
-            kept.append(start)
-            covered += holders
-    return kept
+def start_counts(sample: DataFrame) -> DataFrame:
+    """``start, inside, outside``: toxic and ordinary texts with a word beginning, counted in tasks."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter(), Counter()
+        for batch in batches:
+            for label, text in zip(batch.column("label").to_pylist(), each_text(batch.column("text"))):
+                found[label].update(_starts(text.lower()))
+        starts = list(found[0] | found[1])
+        yield pa.RecordBatch.from_pydict({"start": pa.array(starts, pa.string()), **{
+            name: pa.array([found[label][s] for s in starts], pa.int64())
+            for name, label in (("inside", 1), ("outside", 0))}})
+
+    return (sample.select("label", "text").mapInArrow(count, "start string, inside long, outside long")
+            .groupBy("start").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")))
+
+
+def distinctive_starts(sample: DataFrame, toxic: int, ordinary: int, most: int = MARKS) -> list[str]:
+    """Word beginnings found far more often in toxic texts, each in texts of its own."""
+    least = max(LEAST_TEXTS, 0.01 * toxic)
+    inside, outside = F.col("inside") / toxic, F.col("outside") / ordinary
+    share = (F.col("inside") + F.col("outside")) / (toxic + ordinary)
+    apart = (inside - outside) / F.sqrt(share * (1 - share) + 1e-9)
+    ranked = {r.start: r.inside for r in start_counts(sample).where(
+        (F.col("inside") >= least) & (inside > 20 * outside)).orderBy(
+        apart.desc(), F.length("start").desc(), "start").limit(CANDIDATES).collect()}
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {start: i for i, start in enumerate(ranked)}
+        for batch in batches:
+            held = [[places[s] for s in _starts(t.lower()) if s in places] for t in each_text(batch.column("text"))]
+            yield pa.RecordBatch.from_pydict({"held": pa.array(held, pa.list_(pa.int32()))})
+
+    rows = sample.where("label = 1").select("text").mapInArrow(hold, "held array<int>").collect()
+    holders = np.zeros((len(ranked), len(rows)), bool)
+    for text, row in enumerate(rows):
+        holders[row.held, text] = True
+    kept: list[int] = []
+    for i, texts in enumerate(holders):
+        # Beginnings held by the same texts belong to one word, or to copies of one text.
+        alike = ((texts & holders[kept]).sum(axis=1) > 0.5 * (texts | holders[kept]).sum(axis=1)).any()
+        if len(kept) < most and not alike:
+            kept.append(i)
+    return [list(ranked)[i] for i in kept]
+
+
+def passages(sample: DataFrame, label: int, size: int) -> str:
+    """About ``size`` characters of passages from anywhere in texts with ``label``."""
+    rows = sample.where(F.col("label") == label).select("id", F.lower("text").alias("text"))
+    first = 1 + F.pmod(F.xxhash64("id", F.lit(7)), F.greatest(F.length("text") - PASSAGE, F.lit(1))).cast("int")
+    parts = (rows.where("text != ''").select(F.substring("text", first, F.lit(PASSAGE)).alias("part"))
+             .orderBy(F.xxhash64("part"), "part").limit(-(-size // PASSAGE)).collect())
+    return " ".join(r.part for r in parts)[:size]
 
 
 @dataclass
@@ -122,36 +153,42 @@ def fit_curve(savings: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple
     return tuple(float(v) for v in w)
 
 
-def train_model(texts: list[str], labels: list[int]) -> ToxicityModel | None:
-    """Dictionaries from every other text of each kind, the curve from the rest."""
-    texts = [t.lower() for t in texts]
-    toxic = [t for t, y in zip(texts, labels) if y == 1]
-    ordinary = [t for t, y in zip(texts, labels) if y == 0]
-    if len(toxic) < 2 or len(ordinary) < 2:
-        return None
-    special = (" " + " ".join(distinctive_starts(toxic[::2], ordinary[::2])) + " ").encode()
-    share = max(1, 4 * BACKGROUND_BYTES // len(ordinary[::2]), 400)
-    background = " ".join(t[:share] for t in ordinary[::2]).encode()[:BACKGROUND_BYTES]
-    model = ToxicityModel(background + special, background + bytes(len(special)))
-    compressors = model.compressors()
-    unseen = toxic[1::2] + ordinary[1::2]
-    savings = np.array([model.savings(t, compressors) for t in unseen])
-    model.weights = fit_curve(savings, np.repeat([1.0, 0.0], [len(toxic[1::2]), len(ordinary[1::2])]))
-    return model
-
-
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic",
                    documents: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
-    """A model from at most ``documents`` labelled rows, chosen by a hash of their id."""
+    """A model from at most ``documents`` labelled rows, chosen by a hash of their id.
+
+    One half of the texts fills the dictionaries, the other half fits the curve.  Whole texts
+    are read, in tasks; the driver sees short passages, word beginnings and savings.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = (known.where(F.col("label").isin(0, 1) & F.col("id").isNotNull())
               .orderBy(F.xxhash64("id"), "id", "label").limit(documents))
-    texts = docs.select(F.col(id_col).alias("id"),
-                        F.substring(F.col(text_col), 1, TRAINING_CHARACTERS).alias("text"))
-    rows = (texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "label", "text")
-            .limit(documents).select("text", "label").collect())
-    return train_model([r["text"] or "" for r in rows], [r["label"] for r in rows])
+    folder = run_folder(docs.sparkSession, "learn_toxicity")
+    sample = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                         .join(F.broadcast(chosen), "id").withColumn("half", F.pmod(F.xxhash64("id", F.lit(3)), F.lit(2))),
+                         f"{folder}/sample")
+    sizes = {(r.half, r.label): r["count"] for r in sample.groupBy("half", "label").count().collect()}
+    if len(sizes) < 4:
+        return None
+    first = sample.where("half = 0")
+    marks = " " + " ".join(distinctive_starts(first, sizes[0, 1], sizes[0, 0])) + " "
+    background = passages(first, 0, BACKGROUND_BYTES).encode()
+    # Filler that no text holds: more ordinary text would be matched by chance and blur the savings.
+    model = ToxicityModel(background + marks.encode(), background + bytes(len(marks.encode())))
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            found = [model.savings(t, compressors) for t in each_text(batch.column("text"))]
+            yield pa.RecordBatch.from_pydict({
+                "label": batch.column("label"), "largest": pa.array([f[0] for f in found], pa.float64()),
+                "mean": pa.array([f[1] for f in found], pa.float64())})
+
+    saved = np.array(sample.where("half = 1").select("label", "text")
+                     .mapInArrow(save, "label int, largest double, mean double").collect(), float)
+    model.weights = fit_curve(saved[:, 1:], saved[:, 0])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id",

@@ -169,7 +169,12 @@ def test_toxicity_on_texts_not_learned_from(docs):
     common = [_words(chance, 1) for _ in range(200)]
     ordinary = lambda: " ".join(chance.choices(common, k=80))
     rude = lambda: " ".join(chance.choices(common, k=40) + ["grumbleworth", "snarkle"] + chance.choices(common, k=40))
-    model = toxicity.train_model([rude() for _ in range(60)] + [ordinary() for _ in range(200)], [1] * 60 + [0] * 200)
+    # One rude text says so only behind more than 20,000 characters.
+    texts = [rude() for _ in range(59)] + [ordinary() * 60 + " " + rude()] + [ordinary() for _ in range(200)]
+    known = docs.sparkSession.createDataFrame([(i, t, int(i < 60)) for i, t in enumerate(texts)],
+                                              "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(known.drop("toxic"), known.drop("text"))
+    assert toxicity.learn_toxicity(known, known.where("toxic = 1")) is None
     compressors = model.compressors()
     score = lambda texts: model.scores(np.array([model.savings(t, compressors) for t in texts]))
     assert (score([rude() for _ in range(50)]) >= 0.3).mean() > 0.9
