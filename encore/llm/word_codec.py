@@ -134,12 +134,15 @@ def encode_words(words: DataFrame, shared) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
         known: dict[bytes, list[int]] = {}
+        last = None
         for batch in batches:
             packed = []
-            for value in batch.column("packed"):
+            for bucket, value in zip(batch.column("bucket").to_pylist(), batch.column("packed")):
                 listed = zstandard.decompress(value.as_py()).split(b" ")
-                if len(known) > WORDS_HELD:
+                # Lists come by bucket, and buckets share no word.
+                if bucket != last or len(known) > WORDS_HELD:
                     known.clear()
+                last = bucket
                 new = [w for w in listed if w not in known]
                 for i in range(0, len(new), WORDS_AT_ONCE):
                     part = new[i:i + WORDS_AT_ONCE]
@@ -150,7 +153,7 @@ def encode_words(words: DataFrame, shared) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"),
                                               pa.array(packed, pa.binary())], names=["block", "bucket", "ids"])
 
-    return words.repartition("bucket").mapInArrow(encode, "block long, bucket int, ids binary")
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, bucket int, ids binary")
 
 
 def _restore(texts: pa.Table, words: pa.Table) -> pa.Table:
