@@ -43,6 +43,8 @@ TEXT, NUMBERS = -1, -2
 # Words given to the tokenizer at a time, and words of a bucket whose ids a task keeps.
 WORDS_AT_ONCE = 10_000
 WORDS_HELD = 1_000_000
+# Texts decoded at a time.
+TEXTS_AT_ONCE = 500
 # Characters that str.split takes for white space and tokenizers do not.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 
@@ -210,9 +212,12 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, ids_col: str = "ids",
         numbers = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
         pieces = pa.array(sorted(numbers, key=numbers.get), pa.string())
         for batch in batches:
-            lists = batch.column(ids_col)
-            found = pa.ListArray.from_arrays(lists.offsets, pieces.take(lists.values))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(found, " ")],
-                                             names=[*batch.schema.names, text_col])
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                lists = part.column(ids_col)
+                found = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]),
+                                                 pieces.take(lists.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(found, " ")],
+                                                 names=[*part.schema.names, text_col])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField(text_col, StringType())]))
