@@ -79,9 +79,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def split_mask(mask: int, parts: int) -> list[int]:
     """``mask`` with one of ``parts`` groups of its free bits added, for every group."""
     free = [b for b in range(BITS) if not mask >> b & 1]
-    size = -(-len(free) // parts)
-    groups = (free[i:i + size] for i in range(0, len(free), size))
-    return [mask | sum(1 << b for b in group) for group in groups]
+    bounds = [len(free) * part // parts for part in range(parts + 1)]
+    return [mask | sum(1 << b for b in free[start:stop]) for start, stop in zip(bounds, bounds[1:])]
 
 
 def trie_links(prints: np.ndarray, starts: np.ndarray, stops: np.ndarray,
@@ -181,7 +180,7 @@ def close_prints(nodes: DataFrame, most: int = MOST_BITS_APART,
         sizes = rows.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         rows = materialize(rows.join(sizes, ["mask", "value"]), f"{folder}/{step}")
         free = BITS - F.bit_count("mask")
-        large = (F.col("size") > bucket_size) & (F.pow(F.lit(2.0), free) > bucket_size)
+        large = (F.col("size") > bucket_size) & (F.pow(F.lit(2.0), free) > bucket_size) & (free > most)
         found.append(rows.where(~large).select("node", "print", "mask", "value"))
         rows = rows.where(large)
         masks = [r["mask"] % (1 << BITS) for r in rows.select("mask").distinct().collect()]
@@ -218,5 +217,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows that share an id are one document and stay or go together; rows without an id stay.
     """
     groups = simhash_groups(docs, id_col, text_col, shingle, most)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone"))
+    # Numbered columns cannot clash with the name used here.
+    numbered = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.toDF(*numbered.values())
+    return rows.join(gone, rows[numbered[id_col]] == F.col("gone"), "left_anti").toDF(*docs.columns)

@@ -134,10 +134,10 @@ def test_copies_with_changed_words_are_cut_from_end_to_end(spark):
     assert left == dict(rows) | expected
 
 
-def test_exact_copies_of_any_length_are_cut_from_end_to_end(spark):
+def test_exact_copies_of_over_50_words_are_cut_from_end_to_end(spark):
     chance = random.Random(7)
     rows, expected = [], {}
-    for size in range(24, 120, 3):
+    for size in range(51, 147, 3):
         passage, before, after = _words(chance, size), _words(chance, 40), _words(chance, 40)
         rows += [(size, f"{_words(chance, 25)} {passage} {_words(chance, 25)}"),
                  (1000 + size, f"{before} {passage} {after}")]
@@ -146,10 +146,56 @@ def test_exact_copies_of_any_length_are_cut_from_end_to_end(spark):
     assert {r.doc_id: r.text for r in passages.remove_repeats(table).collect()} == dict(rows) | expected
     found = {(r.doc_id, r.start_word, r.n_words, r.kept, r.first_id)
              for r in passages.repeated_passages(table).collect()}
-    assert found == {row for size in range(24, 120, 3)
+    assert found == {row for size in range(51, 147, 3)
                      for row in ((size, 25, size, True, size), (1000 + size, 40, size, False, size))}
 
 
+def test_repeated_words_match_all_stretches_of_50(spark):
+    chance = random.Random(9)
+    # Made-up texts: an everyday line in all of them, alone in early ones and within longer passages in later ones.
+    line = _words(chance, 20)
+    copied = [f"{_words(chance, 22)} {line} {_words(chance, 22)}" for _ in range(40)]
+    texts = [f"{_words(chance, 50)} {line} {_words(chance, 50)}" for _ in range(40)]
+    texts += [f"{_words(chance, 40)} {copied[i % 40]} {_words(chance, 40)}" for i in range(120)]
+    seen, expected = set(), set()
+    for number, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        expected |= {(number, i + k) for i, run in enumerate(runs) if run in seen for k in range(50)}
+        seen.update(runs)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = passages.repeated_passages(table).collect()
+    found = {(r.doc_id, r.start_word + k) for r in rows if not r.kept for k in range(r.n_words)}
+    assert found <= expected and len(found) >= 0.95 * len(expected) == 0.95 * 80 * 64
+    assert all(r.first_id == 40 + r.doc_id % 40 for r in rows)
+
+
+def test_copies_of_copies_share_their_first_document(spark):
+    chance = random.Random(10)
+    one, two = _words(chance, 80), _words(chance, 80)
+    texts = [one, f"{one} {two}", two, _words(chance, 90)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start_word, r.n_words, r.kept, r.first_id) for r in passages.repeated_passages(table).collect()}
+    assert {(0, 0, 80, True, 0), (1, 0, 80, False, 0)} <= found and (2, 0, 80, False, 1) in found
+
+
+def test_columns_may_have_any_name(spark):
+    chance = random.Random(11)
+    text = _words(chance, 90)
+    names = ["_gone", "gone", "c0", "c1", "doc", "spans", "left", "id", "component_id"]
+    table = spark.createDataFrame([(i, text, *[i] * len(names)) for i in range(2)],
+                                  "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    for kept in (simhash.keep_one_of_each(table), passages.remove_repeats(table)):
+        assert kept.columns == table.columns and [tuple(r) for r in kept.collect()] == [(0, text, *[0] * len(names))]
+
+
+@pytest.mark.parametrize("most", [0, 2, 4, 8, 11, 14])
+def test_every_split_leaves_one_group_for_equal_bits(most):
+    for mask in (0, 0xFFFF, (1 << 40) - 1):
+        groups = [m & ~mask for m in simhash.split_mask(mask, most + 1)]
+        assert len(groups) == most + 1 and all(groups) and sum(groups) == ~mask & (1 << 64) - 1
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     samples = {"aa": "the cat and the dog went to the other house ", "bb": "der hund und die katze gehen nach hause "}
     labelled = spark.createDataFrame([(i, s * 3, n) for i, (n, s) in enumerate(samples.items())],
