@@ -2,9 +2,9 @@
 
 Equal vectors are one node from the start.  Nodes are dealt to shards of one length, each shard gets a
 small-world graph (:mod:`encore.llm.graph_index`), and every node searches every shard of its length.  A
-search whose whole beam is similar is repeated with a wider one.  In each task a sample of
-searches is checked against all vectors of the shard; while it misses links, all searches
-of the task widen.  Links are verified with double precision, and their components give
+search whose whole beam is similar is repeated with a wider one, at last over the whole shard.
+In each task a sample of searches is first checked against all vectors of the shard; while it
+misses links, the beam of all searches widens.  Links are verified with double precision, and their components give
 the groups.
 
 Vectors that are null, zero or not finite link with nothing and are groups of their own.
@@ -14,6 +14,7 @@ Repeated rows count as vectors linked to each other.  An empty table gives no ro
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ SIMILARITY = 0.95
 # Shards give the searches' parallelism; more are made when one would exceed its size.
 SHARDS = 6
 SHARD_VECTORS = 100_000
-QUERIES_AT_ONCE = 5_000
+# Queries that meet a shard in one task: its graph is sent once for so many.
+QUERIES_AT_ONCE = 50_000
+# Cosines that a task holds at a time.
+CELLS = 4_000_000
 BEAM = 32
 AUDITED = 100
 WANTED_RECALL = 0.98
@@ -51,36 +55,61 @@ def _build(rows: pa.Table) -> pa.Table:
     return pa.table({"size": rows.column("size")[:1], "shard": rows.column("shard")[:1], "graph": pa.array([content], pa.binary())})
 
 
+def _pieces(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """``rows`` in turn, as many at a time as ``CELLS`` numbers hold at ``width`` for each."""
+    step = max(1, CELLS // width)
+    return (rows[i:i + step] for i in range(0, len(rows), step))
+
+
 def find_links(graph: Graph, exact: np.ndarray, queries: np.ndarray, similarity: float,
-               beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of queries and vectors that are at least that similar.
+               beam: int = BEAM) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of queries and vectors that are at least that similar, some queries at a time.
 
-    Beams widen until a sample compared with all vectors misses too few links to matter.
+    Queries whose whole beam is similar ask again with a wider one.  Where that would hold
+    much of the shard, they are compared with all of it, which is cheaper by then.
     """
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[sample] @ exact.T >= similarity
-    while True:
-        asking, size = np.arange(len(queries)), min(beam, len(exact))
-        left, right = [], []
-        while len(asking):
-            ids, near = graph.search(queries[asking], size)
+    asking, size = np.arange(len(queries)), min(beam, len(exact))
+    while len(asking):
+        again = []
+        for some in _pieces(asking, size):
+            if size < len(exact):
+                ids, near = graph.search(queries[some], size)
+            else:
+                near = queries[some] @ exact.T
+                ids = np.broadcast_to(np.arange(size), near.shape)
             # A little below the limit, for the graph's single precision.
             close = (near >= similarity - 1e-5) & (ids >= 0)
             full = close.all(axis=1) & (size < len(exact))
+            again.append(some[full])
             row, column = np.nonzero(close & ~full[:, None])
-            left.append(asking[row])
-            right.append(ids[row, column])
-            asking, size = asking[full], min(4 * size, len(exact))
-        a, b = np.concatenate(left), np.concatenate(right)
-        true = np.empty(len(a), bool)
-        for i in range(0, len(a), 100_000):
-            true[i:i + 100_000] = np.einsum("nd,nd->n", queries[a[i:i + 100_000]],
-                                            exact[b[i:i + 100_000]]) >= similarity
-        a, b = a[true], b[true]
-        found = np.isin(a, sample).sum()
-        if beam >= len(exact) or found >= WANTED_RECALL * truth.sum():
-            return a, b
+            a, b = some[row], ids[row, column]
+            true = [np.einsum("nd,nd->n", queries[a[i]], exact[b[i]]) >= similarity
+                    for i in _pieces(np.arange(len(a)), exact.shape[1])]
+            true = np.concatenate([np.zeros(0, bool), *true])
+            yield a[true], b[true]
+        asking, size = np.concatenate(again), 4 * size
+        if size > len(exact) // 16:
+            size = len(exact)
+
+
+def audited_beam(graph: Graph, exact: np.ndarray, queries: np.ndarray, own: np.ndarray, ids: np.ndarray,
+                 similarity: float, beam: int = BEAM) -> int:
+    """The beam at which sampled queries find enough of their links to other vectors.
+
+    Recall is averaged over queries, so that one large group cannot hide lost pairs.
+    """
+    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
+    queries, own = queries[sample], own[sample]
+    links = np.concatenate([((queries[some] @ exact.T >= similarity) & (own[some, None] != ids)).sum(axis=1)
+                            for some in _pieces(np.arange(len(sample)), len(exact))])
+    while beam < len(exact) and links.any():
+        found = np.zeros(len(sample))
+        for a, b in find_links(graph, exact, queries, similarity, beam):
+            found += np.bincount(a[own[a] != ids[b]], minlength=len(sample))
+        if np.mean(found[links > 0] / links[links > 0]) >= WANTED_RECALL:
+            break
         beam *= 2
+    return beam
 
 
 def _search(similarity: float):
@@ -89,20 +118,24 @@ def _search(similarity: float):
         if queries.num_rows and shard.num_rows:
             stored = np.load(io.BytesIO(shard.column("graph")[0].as_py()))
             layers = [stored[f"layer{i}"] for i in range(len(stored.files) - 3)]
-            exact, ids = stored["vectors"], stored["ids"]
-            own = queries.column("id").to_numpy()
-            a, b = find_links(Graph(exact.astype(np.float32), layers), exact,
-                              unit(matrix(queries.column("vector"))), similarity)
-            other = own[a] != ids[b]
-            a, b = a[other], b[other]
-            counts = np.bincount(a, stored["copies"][b], len(own)).astype(np.int64)
+            exact, ids, copies = stored["vectors"], stored["ids"], stored["copies"]
+            graph = Graph(exact.astype(np.float32), layers)
+            own, asked = queries.column("id").to_numpy(), unit(matrix(queries.column("vector")))
+            nodes, place = np.unique(np.concatenate((own, ids)), return_inverse=True)
             # A tree over the links stands for all of them.
-            nodes, place = np.unique(np.concatenate((own[a], ids[b])), return_inverse=True)
-            labels = local_labels(len(nodes), place[:len(a)], place[len(a):])
-            linked = np.flatnonzero(counts)
-            links = {"id": np.concatenate((own[linked], nodes)),
-                     "other": np.concatenate((own[linked], nodes[labels])),
-                     "linked": np.concatenate((counts[linked], np.zeros(len(nodes), np.int64)))}
+            counts, labels = np.zeros(len(own), np.int64), np.arange(len(nodes))
+            beam = audited_beam(graph, exact, asked, own, ids, similarity)
+            for a, b in find_links(graph, exact, asked, similarity, beam):
+                other = own[a] != ids[b]
+                a, b = a[other], b[other]
+                if len(a):
+                    counts += np.bincount(a, copies[b], len(own)).astype(np.int64)
+                    labels = local_labels(len(nodes), np.concatenate((place[a], np.arange(len(nodes)))),
+                                          np.concatenate((place[len(own) + b], labels)))
+            linked, joined = np.flatnonzero(counts), np.flatnonzero(labels != np.arange(len(nodes)))
+            links = {"id": np.concatenate((own[linked], nodes[joined])),
+                     "other": np.concatenate((own[linked], nodes[labels[joined]])),
+                     "linked": np.concatenate((counts[linked], np.zeros(len(joined), np.int64)))}
         return pa.table(links)
     return search
 

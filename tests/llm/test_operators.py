@@ -278,6 +278,26 @@ def test_vector_groups_match_all_pairs(vectors):
     assert vector_groups.vector_groups(table.limit(0)).isEmpty()
 
 
+def test_dense_groups_are_searched_in_pieces(monkeypatch):
+    chance = np.random.default_rng(6)
+    rows = chance.normal(size=(3_000, 16))
+    rows[500:1_500] = rows[500] + 0.02 * chance.normal(size=(1_000, 16))     # one large group
+    rows[2_000:2_100] = rows[2_100:2_200] + 0.02 * chance.normal(size=(100, 16))     # and pairs
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    monkeypatch.setattr(vector_groups, "CELLS", 50_000)
+    graph, ids = vector_groups.Graph.build(rows), np.arange(3_000)
+    beam = vector_groups.audited_beam(graph, rows, rows, ids, ids, 0.95)
+    pieces = list(vector_groups.find_links(graph, rows, rows, 0.95, beam))
+    found = np.zeros((3_000, 3_000), int)
+    for a, b in pieces:
+        assert len(a) <= 50_000
+        np.add.at(found, (a, b), 1)
+    linked = rows @ rows.T >= 0.95
+    assert found.max() == 1 and not (found > linked).any()
+    assert ((found & linked).sum(axis=1) / linked.sum(axis=1)).mean() > 0.98
+    assert (found[500:1_500] == linked[500:1_500]).all()
+
+
 def test_vectors_are_compared_with_others_of_their_length(spark):
     chance = np.random.default_rng(8)
     # Made-up vectors: pairs of two lengths, and a single longer one.
