@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from encore.functions.codec import decode_fields, encode_value, reject_reason
+from encore.operators.listening import next_songs
 from encore.operators.listens import events_of
 from encore.plans.context import ListenContext
 from encore.schemas import EVENT, EVENT_COLUMNS, EVENT_DOCUMENT, MESSAGE_KEY
@@ -16,7 +17,7 @@ from encore.session import run_folder
 from encore.sources.store import conform, read_collection, with_missing_fields, write_collection
 from encore.sources.tables import load_table, materialize, write_table
 from encore.sources.topic import write_messages
-from encore.streaming.ingest import judge
+from encore.streaming.ingest import judge, valid_events as events_in
 
 DECODED_COLUMNS = MESSAGE_KEY + ["newuserid", "newsongid", "listen_count", "tid"]
 
@@ -117,6 +118,13 @@ def rebuild_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(events, f"{run_folder(spark, 'rebuild_event_log')}/events")
 
 
+def songs_played_next(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every song, the ten songs that listeners most often play after it."""
+    folder = run_folder(spark, "songs_played_next")
+    judged = judge(load_table(spark, tables_dir, "listen_messages"))
+    return next_songs(materialize(events_in(judged, with_time=True), f"{folder}/events"), folder)
+
+
 DOCUMENT_SCHEMA = T.StructType(EVENT.fields + [T.StructField("source", T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType())]))])

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from encore.operators.listening import sessions
 from encore.operators.model import ModelStore
 from encore.operators.ordering import ordered_values
 from encore.plans.context import ListenContext
@@ -24,8 +25,10 @@ from encore.sources.store import conform
 from encore.sources.tables import load_table
 from encore.sources.topic import read_message_stream
 from encore.streaming import charts, score as scoring, stats
-from encore.streaming.ingest import EVENT_LOG_SCHEMA, EventLog, drain, judge, start_ingest, start_stream
+from encore.streaming.ingest import (EVENT_LOG_SCHEMA, TIMED_EVENT_SCHEMA, EventLog, drain, judge, start_ingest,
+                                     start_stream, valid_events)
 from encore.streaming.score import RETRAIN_EVERY
+from encore.streaming.sinks import read_log, write_batch
 
 INGEST_TRIGGER = {"processingTime": "1 minute"}
 
@@ -235,6 +238,18 @@ def stream_daily_charts(spark: SparkSession, tables_dir: str, live: Live = ONCE)
     return charts.daily_charts(spark, f"{folder}/plays")
 
 
+def stream_listening_sessions(spark: SparkSession, tables_dir: str, live: Live = ONCE) -> DataFrame:
+    """Sessions of each user's events: how long people listen and how much they play.
+
+    The stream keeps events with their time; sessions are made from all of them, so a late
+    message can still join two.
+    """
+    folder = live.root(spark, "stream_listening_sessions")
+    keep = lambda new, batch_id: write_batch(valid_events(new, with_time=True), f"{folder}/events", batch_id)
+    drain(start_stream(live.messages(spark, tables_dir), f"{folder}/checkpoints/events", [keep], live.trigger))
+    return sessions(read_log(spark, f"{folder}/events", TIMED_EVENT_SCHEMA), run_folder(spark, "sessions"))
+
+
 # ---------------------------------------------------------------- retrain schedule
 
 def retrain_schedule(spark: SparkSession, tables_dir: str, interval: str = "60 seconds",
