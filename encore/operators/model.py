@@ -2,8 +2,8 @@
 
 Play counts are used as explicit ratings.  The recommender's settings are rank
 10, 5 iterations and regularisation 0.1, with a fixed seed; an unseen user or
-song scores NaN.  Fitting, scoring and top-k recommendation
-are MLlib's distributed, block-partitioned implementations.
+song scores NaN.  Fitting and scoring are MLlib's distributed,
+block-partitioned implementations.
 
 Models are kept in a versioned :class:`ModelStore`: each fit is saved to a new
 version folder and published only once the save has completed, so readers never
@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from encore.operators.unheard import best_lists
+
 # The recommender's model settings.
 ALS_SETTINGS = {"rank": 10, "maxIter": 5, "regParam": 0.1}
 ALS_SEED = 42
@@ -61,21 +63,24 @@ def fill_missing_predictions(scored: DataFrame, column: str = "prediction",
     return scored.withColumn(column, filled.cast(scored.schema[column].dataType))
 
 
+def _recommend(takers: DataFrame, items: DataFrame, taker: str, item: str, k: int) -> DataFrame:
+    lists = best_lists(takers, items, k)
+    return lists.select(F.col("user").alias(taker), F.transform("best", lambda x: F.struct(
+        x["song"].alias(item), x["score"].cast("float").alias("rating"))).alias("recommendations"))
+
+
 def recommend_for_users(model: ALSModel, k: int = 20) -> DataFrame:
     """Per trained user, its ``k`` best songs as ``array<struct<newsongid, rating>>``.
 
-    Exact top-k needs every user-song score.  MLlib groups the factors into
-    blocks, pairs user blocks with song blocks (the plan's only Cartesian
-    product, over blocks rather than rows), scores each pair of blocks with a
-    matrix product and keeps only the best ``k`` per user of every block, so no
-    all-pairs table is ever formed.
+    The lists are exact, yet most scores need not be computed: see
+    :mod:`encore.operators.unheard`.
     """
-    return model.recommendForAllUsers(k)
+    return _recommend(model.userFactors, model.itemFactors, model.getUserCol(), model.getItemCol(), k)
 
 
 def recommend_for_songs(model: ALSModel, k: int = 10) -> DataFrame:
     """Per trained song, its ``k`` best users as ``array<struct<newuserid, rating>>``."""
-    return model.recommendForAllItems(k)
+    return _recommend(model.itemFactors, model.userFactors, model.getItemCol(), model.getUserCol(), k)
 
 
 def flatten_recommendations(recs: DataFrame, key: str = "newuserid",
