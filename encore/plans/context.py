@@ -3,7 +3,8 @@
 :class:`ListenContext` loads play counts, keeps the listens, builds and writes
 the user and song dictionaries in the job's run folder, and exposes the coded
 listens, the reproducible train/test split and baseline inputs.  Everything
-is lazy except the dictionaries, which every coded view needs.
+is lazy except the dictionaries, which every coded view needs, and the ratings
+that training and test listens are read from.
 
 With the session setting ``encore.indexedListens``, a folder that ``prepare_indexed_listens``
 wrote, jobs start from its stored listens and dictionaries and build none.
@@ -20,7 +21,7 @@ from encore.operators.dictionary import Dictionaries
 from encore.operators.indexed import IndexedListens
 from encore.operators.listens import LISTEN_COLUMNS, listens as keep_listens, training_flag
 from encore.session import run_folder
-from encore.sources.tables import load_table
+from encore.sources.tables import load_table, materialize
 
 INDEXED_SETTING = "encore.indexedListens"
 
@@ -52,7 +53,7 @@ class ListenContext:
         coded = store.listens()
         ctx = cls(store.spark, tables_dir, run_folder(store.spark, job), coded, coded.select(*LISTEN_COLUMNS),
                   store.dictionaries())
-        ctx.coded = coded
+        ctx.coded = ctx.ratings = coded
         return ctx
 
     def table(self, name: str) -> DataFrame:
@@ -69,13 +70,19 @@ class ListenContext:
         """Listens with ``newuserid`` and ``newsongid``."""
         return self.dictionaries.encode(self.listens)
 
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """Coded listens without their text ids, written once: model jobs pass over them several times."""
+        return materialize(self.coded.select("tid", "newuserid", "newsongid", "listen_count"),
+                           f"{self.folder}/ratings")
+
     @property
     def training(self) -> DataFrame:
-        return self.coded.where(training_flag("tid"))
+        return self.ratings.where(training_flag("tid"))
 
     @property
     def test(self) -> DataFrame:
-        return self.coded.where(~training_flag("tid"))
+        return self.ratings.where(~training_flag("tid"))
 
     # Statistics over all listens, read from the dictionaries' per-id sums.
     @property

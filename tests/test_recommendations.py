@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from encore.plans.context import ListenContext
 from encore.plans import recommend
 from encore.plans.reference import reference_sql
 from tests.compare import assert_matches_sql, run_sql
@@ -57,3 +58,10 @@ def test_error_of_the_training_mean(spark, tables_dir):
         FROM listens, mean WHERE NOT training""", tables_dir)
     error = recommend.evaluate_rmse(spark, tables_dir).first().rmse
     assert np.isclose(row.rmse_mean, expected) and np.isclose(row.rmse_model, error, rtol=1e-3)
+
+
+def test_training_and_test_listens_are_coded_once(spark, tables_dir):
+    ctx = ListenContext.open(spark, tables_dir, "coded_once")
+    for listens in (ctx.training, ctx.test):
+        assert "Join" not in listens._jdf.queryExecution().optimizedPlan().toString()
+    assert ctx.training.count() + ctx.test.count() == ctx.coded.count()
