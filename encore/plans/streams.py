@@ -119,7 +119,7 @@ def stream_retrain_recommend(spark: SparkSession, tables_dir: str, live: Live =
     """
     ctx = ListenContext.open(spark, tables_dir, "stream_retrain_recommend")
     log = EventLog(live.root(spark, "stream_retrain_recommend"))
-    history = ctx.coded.select("newuserid", "newsongid", "listen_count", "tid")
+    history = ctx.ratings.select("newuserid", "newsongid", "listen_count", "tid")
     query = scoring.start_retraining(live.messages(spark, tables_dir), log, history,
                                      _stored_events(spark, tables_dir), model_store(spark, tables_dir),
                                      trigger=live.trigger)
