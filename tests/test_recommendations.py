@@ -4,9 +4,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from encore.plans.context import ListenContext
+from encore.operators import dictionary
 from encore.plans import recommend
+from encore.plans.context import ListenContext
 from encore.plans.reference import reference_sql
 from tests.compare import assert_matches_sql, run_sql
 from tests.conftest import data_root
@@ -65,3 +67,14 @@ def test_training_and_test_listens_are_coded_once(spark, tables_dir):
     for listens in (ctx.training, ctx.test):
         assert "Join" not in listens._jdf.queryExecution().optimizedPlan().toString()
     assert ctx.training.count() + ctx.test.count() == ctx.coded.count()
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_codes_joined_by_hash_equal_those_joined_by_text(spark, tables_dir, monkeypatch, alike):
+    ctx = ListenContext.open(spark, tables_dir, "codes")
+    if alike:       # many ids share a hash
+        monkeypatch.setattr(dictionary, "id_hash", lambda name: F.xxhash64(F.substring(name, 1, 3)))
+    codes = ctx.dictionaries.codes(ctx.listens)
+    expected = ctx.coded.select(codes.columns)
+    assert codes.count() == expected.count()
+    assert codes.exceptAll(expected).isEmpty()
