@@ -212,7 +212,7 @@ def user_song_affinity(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
     plays sum to zero.
     """
     ctx = ListenContext.open(spark, tables_dir, "user_song_affinity")
-    pairs = ctx.coded.groupBy("newuserid", "newsongid").agg(F.sum("listen_count").alias("plays"))
+    pairs = ctx.ratings.groupBy("newuserid", "newsongid").agg(F.sum("listen_count").alias("plays"))
     top = ranking.top_n_per_user(pairs, "plays", n)
     totals = ctx.user_stats.select("newuserid", F.col("userlistensum").alias("user_plays"))
     joined = join_dimension(top, totals, on="newuserid")
