@@ -16,14 +16,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from encore.operators.joins import join_dimension
+from encore.operators.joins import fits_broadcast, join_dimension
 from encore.operators.ordering import ordered_values
+from encore.session import shuffle_partitions
 from encore.sources.tables import materialize, write_table
 
 # Ids per range partition when ranking a written table of counts; overridable
 # per session with spark.conf.set("encore.dictionary.rowsPerPartition", ...).
 ROWS_PER_PARTITION = 2_000_000
 
+# Listens that one task joins with a dictionary.
+LISTENS_PER_TASK = 2_000_000
+
 DICTIONARY_COLUMNS = "id string, code int, listens long, plays double, kind string"
 
 
@@ -32,6 +36,27 @@ def id_hash(name: str) -> Column:
     return F.xxhash64(name)
 
 
+def join_codes(listens: DataFrame, table: DataFrame, key: str, *code: str) -> DataFrame:
+    """``listens`` with the ``code`` columns in place of ``key``; ``table`` holds all and each id's ``listens``.
+
+    Every task joins a bounded number of listens, however many there are: those of an id with
+    more than a task's share are dealt over several tasks, which all get its code.
+    """
+    codes = table.select(key, *code)
+    if fits_broadcast(codes):
+        return join_dimension(listens, codes, key).drop(key)
+    total = table.agg(F.sum("listens")).first()[0] or 0
+    tasks = max(shuffle_partitions(listens.sparkSession), -(-total // LISTENS_PER_TASK))
+    often = F.col("listens") > total / tasks
+    # Fewer ids than tasks have more than a task's share.
+    busy = F.broadcast(table.where(often).select(key, F.lit(tasks).alias("_deals")))
+    dealt = listens.join(busy, key, "left").withColumn(
+        "_deal", F.pmod(F.xxhash64("tid"), F.coalesce("_deals", F.lit(1))).cast("int")).drop("_deals")
+    deals = F.sequence(F.lit(0), F.when(often, F.lit(tasks - 1)).otherwise(0))
+    copies = table.select(key, *code, F.explode(deals).alias("_deal"))
+    return dealt.repartition(tasks, key, "_deal").join(copies, [key, "_deal"]).drop(key, "_deal")
+
+
 def range_partitions(counts: DataFrame) -> int:
     """Range partitions for ranking ``counts`` (a written table, counted from metadata).
 
@@ -166,28 +191,32 @@ class Dictionaries:
         return self.songs
 
     def encode(self, listens: DataFrame) -> DataFrame:
-        """Listens with ``newuserid`` and ``newsongid`` attached (every listen has both)."""
-        with_users = join_dimension(listens, self.users.select("user_id", "newuserid"),
-                                    on="user_id")
-        return join_dimension(with_users, self.songs.select("song_id", "newsongid"),
-                              on="song_id")
+        """The listens the dictionaries were built from, with ``newuserid`` and ``newsongid`` attached."""
+        return self._encode_by_text(listens)
 
     def codes(self, listens: DataFrame) -> DataFrame:
-        """``tid, newuserid, newsongid, listen_count`` of every listen the dictionaries were built from.
+        """``tid, newuserid, newsongid, listen_count`` of every listen the dictionaries were built from."""
+        return self._encode_by_hash(listens, [], []).select("tid", "newuserid", "newsongid", "listen_count")
+
+    def _encode_by_text(self, listens: DataFrame) -> DataFrame:
+        with_users = join_dimension(listens, self.users.select("user_id", "newuserid"), on="user_id")
+        return join_dimension(with_users, self.songs.select("song_id", "newsongid"), on="song_id")
+
+    def _encode_by_hash(self, listens: DataFrame, user_text: list[str], song_text: list[str]) -> DataFrame:
+        """Coded listens whose text ids, where wanted, come back from the dictionaries.
 
         Ids travel to the joins as hashes, much narrower than text.  As every id is in its
         dictionary, equal hashes mean equal ids, unless two ids of one kind share a hash: then
-        the listens are joined by text.
+        the listens are joined by text.  Users come last, so that a user's listens are stored together.
         """
-        columns = ["tid", "newuserid", "newsongid", "listen_count"]
-        users = self.users.select(id_hash("user_id").alias("_user"), "newuserid")
-        songs = self.songs.select(id_hash("song_id").alias("_song"), "newsongid")
+        users = self.users.select("*", id_hash("user_id").alias("_user"))
+        songs = self.songs.select("*", id_hash("song_id").alias("_song"))
         if not all(table.groupBy(key).agg(F.count(F.lit(1)).alias("ids")).where("ids > 1").isEmpty()
                    for table, key in ((users, "_user"), (songs, "_song"))):
-            return self.encode(listens).select(*columns)
-        hashed = listens.select("tid", "listen_count", id_hash("user_id").alias("_user"),
-                                id_hash("song_id").alias("_song"))
-        return join_dimension(join_dimension(hashed, users, on="_user"), songs, on="_song").select(*columns)
+            return self._encode_by_text(listens)
+        hashed = listens.withColumns({"_user": id_hash("user_id"), "_song": id_hash("song_id")}).drop("user_id", "song_id")
+        with_songs = join_codes(hashed, songs.drop("plays"), "_song", "newsongid", *song_text)
+        return join_codes(with_songs, users.drop("plays"), "_user", "newuserid", *user_text)
 
     def encode_catalogue(self, catalogue: DataFrame) -> DataFrame:
         """Catalogue rows with the shared song code, null for songs never listened to."""

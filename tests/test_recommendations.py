@@ -78,3 +78,14 @@ def test_codes_joined_by_hash_equal_those_joined_by_text(spark, tables_dir, monk
     expected = ctx.coded.select(codes.columns)
     assert codes.count() == expected.count()
     assert codes.exceptAll(expected).isEmpty()
+
+
+def test_listens_of_a_hit_song_are_coded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "LISTENS_PER_TASK", 500)
+    # Made-up listens: nine of ten play one song.
+    listens = spark.range(10_000).select(F.col("id").alias("tid"), F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
+    table = listens.groupBy("key").agg(F.count(F.lit(1)).alias("listens")).withColumn("code", F.col("key") + 1)
+    coded = dictionary.join_codes(listens, table, "key", "code")
+    rows = coded.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 10_000 and (rows.code == rows.tid.where(rows.tid % 10 == 0, 0) + 1).all()
+    assert rows.groupby("task").size().max() < 3_000
