@@ -49,9 +49,9 @@ def join_codes(listens: DataFrame, table: DataFrame, key: str, *code: str) -> Da
     tasks = max(shuffle_partitions(listens.sparkSession), -(-total // LISTENS_PER_TASK))
     often = F.col("listens") > total / tasks
     # Fewer ids than tasks have more than a task's share.
-    busy = F.broadcast(table.where(often).select(key, F.lit(tasks).alias("_deals")))
-    dealt = listens.join(busy, key, "left").withColumn(
-        "_deal", F.pmod(F.xxhash64("tid"), F.coalesce("_deals", F.lit(1))).cast("int")).drop("_deals")
+    busy = [row[0] for row in table.where(often).select(key).collect()]
+    dealt = listens.withColumn("_deal", F.when(F.col(key).isin(busy), F.pmod(F.xxhash64("tid"), F.lit(tasks)))
+                               .otherwise(0).cast("int"))
     deals = F.sequence(F.lit(0), F.when(often, F.lit(tasks - 1)).otherwise(0))
     copies = table.select(key, *code, F.explode(deals).alias("_deal"))
     return dealt.repartition(tasks, key, "_deal").join(copies, [key, "_deal"]).drop(key, "_deal")
@@ -192,7 +192,9 @@ class Dictionaries:
 
     def encode(self, listens: DataFrame) -> DataFrame:
         """The listens the dictionaries were built from, with ``newuserid`` and ``newsongid`` attached."""
-        return self._encode_by_text(listens)
+        if fits_broadcast(self.users) and fits_broadcast(self.songs):
+            return self._encode_by_text(listens)
+        return self._encode_by_hash(listens, ["user_id"], ["song_id"])
 
     def codes(self, listens: DataFrame) -> DataFrame:
         """``tid, newuserid, newsongid, listen_count`` of every listen the dictionaries were built from."""

@@ -89,3 +89,17 @@ def test_listens_of_a_hit_song_are_coded_by_many_tasks(spark, monkeypatch):
     rows = coded.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(rows) == 10_000 and (rows.code == rows.tid.where(rows.tid % 10 == 0, 0) + 1).all()
     assert rows.groupby("task").size().max() < 3_000
+
+
+def test_text_ids_come_back_from_large_dictionaries(spark, tables_dir):
+    ctx = ListenContext.open(spark, tables_dir, "codes")
+    columns = ["tid", "user_id", "song_id", "listen_count", "newuserid", "newsongid"]
+    expected = ctx.coded.select(columns)
+    spark.conf.set("encore.broadcast.maxRows", "10")
+    try:
+        coded = ctx.dictionaries.encode(ctx.listens).select(columns)
+    finally:
+        spark.conf.unset("encore.broadcast.maxRows")
+    # The joins carry hashes; text would make them much wider.
+    assert "_user" in coded._jdf.queryExecution().analyzed().toString()
+    assert coded.count() == expected.count() and coded.exceptAll(expected).isEmpty()
