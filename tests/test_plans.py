@@ -10,6 +10,8 @@ from encore.operators.stats import approx_listeners
 from encore.plans import batch, messages
 from encore.plans.candidates import top_ranked_per_user
 from encore.plans.context import ListenContext
+from encore.session import run_folder
+from encore.sources.tables import materialize
 from tests.conftest import data_root
 
 
@@ -82,3 +84,13 @@ def test_the_size_check_counts_a_grown_table_anew_and_written_tables_only(spark,
     spark.range(1000).write.mode("overwrite").parquet(path)
     assert not fits_broadcast(spark.read.parquet(path), 100)
     assert not fits_broadcast(spark.range(10).groupBy("id").count(), 100)
+
+
+def test_twice_as_many_rows_of_numbers_are_broadcast(spark):
+    numbers = materialize(spark.range(15), run_folder(spark, "joins_test"))
+    texts = materialize(spark.range(15).select(F.col("id").cast("string")), run_folder(spark, "joins_test"))
+    spark.conf.set("encore.broadcast.maxRows", "10")
+    try:
+        assert fits_broadcast(numbers) and not fits_broadcast(texts)
+    finally:
+        spark.conf.unset("encore.broadcast.maxRows")
