@@ -102,3 +102,10 @@ def test_factor_table_lists_training_ids(planted, fitted):
     trained = {r[0] for r in planted.where("is_training").select("newuserid").distinct().collect()}
     assert users == trained
     assert all(len(r.features) == 10 for r in table.limit(20).collect())
+
+
+def test_shuffle_files_of_past_iterations_can_go(planted, monkeypatch):
+    intervals = []
+    monkeypatch.setattr(als.ALS, "fit", lambda fitter, ratings: intervals.append(fitter.getCheckpointInterval()))
+    als.fit_als(planted)
+    assert intervals == [1]
