@@ -50,6 +50,8 @@ def join_codes(listens: DataFrame, table: DataFrame, key: str, *code: str) -> Da
     often = F.col("listens") > total / tasks
     # Fewer ids than tasks have more than a task's share.
     busy = [row[0] for row in table.where(often).select(key).collect()]
+    if not busy:
+        return listens.repartition(tasks, key).join(codes, key).drop(key)
     dealt = listens.withColumn("_deal", F.when(F.col(key).isin(busy), F.pmod(F.xxhash64("tid"), F.lit(tasks)))
                                .otherwise(0).cast("int"))
     deals = F.sequence(F.lit(0), F.when(often, F.lit(tasks - 1)).otherwise(0))
@@ -216,7 +218,16 @@ class Dictionaries:
         if not all(table.groupBy(key).agg(F.count(F.lit(1)).alias("ids")).where("ids > 1").isEmpty()
                    for table, key in ((users, "_user"), (songs, "_song"))):
             return self._encode_by_text(listens)
-        hashed = listens.withColumns({"_user": id_hash("user_id"), "_song": id_hash("song_id")}).drop("user_id", "song_id")
+        hashed = listens.withColumns({"_user": id_hash("user_id"), "_song": id_hash("song_id")})
+        # Where codes are broadcast, listens do not travel and keep the text they have.
+        if fits_broadcast(songs.select("_song", "newsongid")):
+            hashed, song_text = hashed if song_text else hashed.drop("song_id"), []
+        else:
+            hashed = hashed.drop("song_id")
+        if fits_broadcast(users.select("_user", "newuserid")):
+            hashed, user_text = hashed if user_text else hashed.drop("user_id"), []
+        else:
+            hashed = hashed.drop("user_id")
         with_songs = join_codes(hashed, songs.drop("plays"), "_song", "newsongid", *song_text)
         return join_codes(with_songs, users.drop("plays"), "_user", "newuserid", *user_text)
 

@@ -103,3 +103,17 @@ def test_text_ids_come_back_from_large_dictionaries(spark, tables_dir):
     # The joins carry hashes; text would make them much wider.
     assert "_user" in coded._jdf.queryExecution().analyzed().toString()
     assert coded.count() == expected.count() and coded.exceptAll(expected).isEmpty()
+
+
+def test_listens_without_a_hit_song_are_dealt_once(spark):
+    # Made-up listens: every id has one.
+    listens = spark.range(1_000).select(F.col("id").alias("tid"), F.col("id").alias("key"))
+    table = listens.select("key", F.lit(1).alias("listens"), (F.col("key") + 1).alias("code"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = dictionary.join_codes(listens, table, "key", "code")
+        assert coded.where("code = tid + 1").count() == 1_000
+        plan = coded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2       # one a side
