@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import dictionary
+from encore.operators.listens import training_flag
 from encore.plans import recommend
 from encore.plans.context import ListenContext
 from encore.plans.reference import reference_sql
@@ -117,3 +118,10 @@ def test_listens_without_a_hit_song_are_dealt_once(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 2       # one a side
+
+
+def test_the_split_is_worked_out_once(spark, tables_dir):
+    ctx = ListenContext.open(spark, tables_dir, "split_once")
+    for side, flag in ((ctx.training, True), (ctx.test, False)):
+        assert "md5" not in side._jdf.queryExecution().optimizedPlan().toString()
+        assert side.where(training_flag("tid") != flag).isEmpty() and not side.isEmpty()
