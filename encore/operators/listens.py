@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from encore.schemas import EVENT_COLUMNS
+from encore.session import shuffle_partitions
 
 LISTEN_COLUMNS = ["tid", "user_id", "song_id", "listen_count"]
 
+# Coded listens that one task gathers into pairs of user and song.
+PAIRS_PER_TASK = 1_000_000
+
 # Seed of the hash split; part of every training/test assignment.
 SPLIT_SEED = 42
 # Percentage of hash buckets that go to training.
@@ -84,6 +88,15 @@ def events_of(df: DataFrame) -> DataFrame:
                      F.col("tid").cast("bigint").alias("tid"))
 
 
+def gathered_pairs(coded: DataFrame) -> DataFrame:
+    """Written ``coded`` listens with those of one user and song in one task.
+
+    Tasks grow in number with the listens, so each holds a bounded number of pairs.
+    """
+    tasks = max(shuffle_partitions(coded.sparkSession), -(-coded.count() // PAIRS_PER_TASK))
+    return coded.repartition(tasks, "newuserid", "newsongid")
+
+
 def union_events(*frames: DataFrame) -> DataFrame:
     """Stack event tables by column name; duplicates stay (a bag union)."""
     out = events_of(frames[0])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import dictionary
-from encore.operators.listens import training_flag
+from encore.operators.listens import gathered_pairs, training_flag
 from encore.plans import recommend
 from encore.plans.context import ListenContext
 from encore.plans.reference import reference_sql
@@ -125,3 +125,12 @@ def test_the_split_is_worked_out_once(spark, tables_dir):
     for side, flag in ((ctx.training, True), (ctx.test, False)):
         assert "md5" not in side._jdf.queryExecution().optimizedPlan().toString()
         assert side.where(training_flag("tid") != flag).isEmpty() and not side.isEmpty()
+
+
+def test_pairs_are_gathered_by_more_tasks_as_listens_grow(spark, monkeypatch):
+    monkeypatch.setattr("encore.operators.listens.PAIRS_PER_TASK", 100)
+    # Made-up codes: each pair twice.
+    coded = spark.range(4_000).selectExpr("id % 50 AS newuserid", "id % 2000 AS newsongid")
+    gathered = gathered_pairs(coded).withColumn("task", F.spark_partition_id())
+    assert gathered.select("task").distinct().count() > 30
+    assert gathered.groupBy("newuserid", "newsongid").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
