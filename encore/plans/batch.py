@@ -16,7 +16,7 @@ from encore.operators.dictionary import fit_catalogue_dictionary
 from encore.operators.indexed import IndexedListens
 from encore.operators.joins import join_dimension
 from encore.operators.listens import (
-    LISTEN_COLUMNS, is_rating, listens, rejected_listens, repair_ids, union_events, with_split,
+    LISTEN_COLUMNS, gathered_pairs, is_rating, listens, rejected_listens, repair_ids, union_events, with_split,
 )
 from encore.plans.context import ListenContext
 from encore.schemas import CATALOGUE, EVENT_DOCUMENT, LISTENS
@@ -212,7 +212,8 @@ def user_song_affinity(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
     plays sum to zero.
     """
     ctx = ListenContext.open(spark, tables_dir, "user_song_affinity")
-    pairs = ctx.ratings.groupBy("newuserid", "newsongid").agg(F.sum("listen_count").alias("plays"))
+    listened = gathered_pairs(ctx.ratings.select("newuserid", "newsongid", "listen_count"))
+    pairs = listened.groupBy("newuserid", "newsongid").agg(F.sum("listen_count").alias("plays"))
     top = ranking.top_n_per_user(pairs, "plays", n)
     totals = ctx.user_stats.select("newuserid", F.col("userlistensum").alias("user_plays"))
     joined = join_dimension(top, totals, on="newuserid")
