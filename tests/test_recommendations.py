@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import dictionary
+from encore.operators import dictionary, unheard
 from encore.operators.listens import gathered_pairs, training_flag
 from encore.plans import recommend
 from encore.plans.context import ListenContext
@@ -134,3 +134,12 @@ def test_pairs_are_gathered_by_more_tasks_as_listens_grow(spark, monkeypatch):
     gathered = gathered_pairs(coded).withColumn("task", F.spark_partition_id())
     assert gathered.select("task").distinct().count() > 30
     assert gathered.groupBy("newuserid", "newsongid").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+
+
+def test_a_block_few_users_need_is_sent_once(spark):
+    # Made-up factors: 1,000 users, of whom 20 need two more blocks of songs.
+    users = spark.range(1_000).selectExpr("id", "array(1.0f) AS features", "CAST(id % 50 AS INT) AS part")
+    needed = spark.range(0, 1_000, 50).selectExpr("id", "explode(array(1, 2)) AS block", "0.5D AS reach")
+    dealt = unheard._dealt(users, needed, users_per_block=20)
+    assert dealt.count() == 40 and dealt.select("part", "block").distinct().count() == 2
+    assert unheard._dealt(users, needed, users_per_block=5).select("part", "block").distinct().count() == 8
