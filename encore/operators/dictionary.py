@@ -41,6 +41,7 @@ def join_codes(listens: DataFrame, table: DataFrame, key: str, *code: str) -> Da
 
     Every task joins a bounded number of listens, however many there are: those of an id with
     more than a task's share are dealt over several tasks, which all get its code.
+    A task looks its codes up in a hash table, so the listens need not be sorted.
     """
     codes = table.select(key, *code)
     if fits_broadcast(codes):
@@ -51,12 +52,12 @@ def join_codes(listens: DataFrame, table: DataFrame, key: str, *code: str) -> Da
     # Fewer ids than tasks have more than a task's share.
     busy = [row[0] for row in table.where(often).select(key).collect()]
     if not busy:
-        return listens.repartition(tasks, key).join(codes, key).drop(key)
+        return listens.repartition(tasks, key).join(codes.hint("shuffle_hash"), key).drop(key)
     dealt = listens.withColumn("_deal", F.when(F.col(key).isin(busy), F.pmod(F.xxhash64("tid"), F.lit(tasks)))
                                .otherwise(0).cast("int"))
     deals = F.sequence(F.lit(0), F.when(often, F.lit(tasks - 1)).otherwise(0))
     copies = table.select(key, *code, F.explode(deals).alias("_deal"))
-    return dealt.repartition(tasks, key, "_deal").join(copies, [key, "_deal"]).drop(key, "_deal")
+    return dealt.repartition(tasks, key, "_deal").join(copies.hint("shuffle_hash"), [key, "_deal"]).drop(key, "_deal")
 
 
 def range_partitions(counts: DataFrame) -> int:

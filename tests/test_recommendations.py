@@ -143,3 +143,15 @@ def test_a_block_few_users_need_is_sent_once(spark):
     dealt = unheard._dealt(users, needed, users_per_block=20)
     assert dealt.count() == 40 and dealt.select("part", "block").distinct().count() == 2
     assert unheard._dealt(users, needed, users_per_block=5).select("part", "block").distinct().count() == 8
+
+
+def test_listens_are_coded_without_sorting_them(spark):
+    # Made-up listens: every id has one.
+    listens = spark.range(1_000).select(F.col("id").alias("tid"), F.col("id").alias("key"))
+    table = listens.select("key", F.lit(1).alias("listens"), (F.col("key") + 1).alias("code"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = dictionary.join_codes(listens, table, "key", "code")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
