@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from encore.operators.joins import join_dimension
+from encore.operators.listens import gathered_pairs
+from encore.sources.tables import materialize
 
 
 def first_entries(catalogue: DataFrame, fields: list[str]) -> DataFrame:
@@ -75,23 +77,22 @@ def top_played_songs(listens: DataFrame, catalogue: DataFrame, n: int = 100) ->
             .select("rank", "song_id", "plays", "title", "artist_name", "year"))
 
 
-def artist_popularity(listens: DataFrame, catalogue: DataFrame) -> DataFrame:
+def artist_popularity(coded: DataFrame, songs: DataFrame, catalogue: DataFrame, path: str) -> DataFrame:
     """Per artist (null for songs without one): songs, listeners, listens, plays and top song.
 
-    Listens shrink to one row per song and user, inside each task first, before they
-    meet the catalogue, so a hit song costs as many rows as it has listeners.
+    The dictionary ``songs`` holds every song's listens and plays, so the written ``coded`` listens
+    are read for listeners only.  They travel as two codes, an artist's being its smallest song code.
     """
-    artists = first_entries(catalogue, ["artist_name"])
-    heard = listens.groupBy("song_id", "user_id").agg(F.count(F.lit(1)).alias("listens"),
-                                                      F.sum("listen_count").alias("plays"))
-    credited = heard.join(artists, "song_id", "left")
-    listeners = credited.groupBy("artist_name").agg(F.count_distinct("user_id").alias("listeners"))
-    songs = credited.groupBy("artist_name", "song_id").agg(F.sum("listens").alias("listens"),
-                                                           F.sum("plays").alias("plays"))
+    credited = songs.join(first_entries(catalogue, ["artist_name"]), "song_id", "left")
     best = F.min(F.struct((-F.round("plays", 6)).alias("order"), "song_id"))
-    totals = songs.groupBy("artist_name").agg(
-        F.count(F.lit(1)).alias("songs"), F.sum("listens").alias("listens"),
+    totals = credited.groupBy("artist_name").agg(
+        F.min("newsongid").alias("artist"), F.count(F.lit(1)).alias("songs"), F.sum("listens").alias("listens"),
         F.sum("plays").alias("plays"), best["song_id"].alias("top_song_id"))
-    same = totals["artist_name"].eqNullSafe(listeners["artist_name"])
-    return totals.join(listeners, same).select(
-        totals["artist_name"], "songs", "listeners", "listens", "plays", "top_song_id")
+    named = totals.select(F.col("artist_name").alias("_name"), "artist")
+    artists = materialize(credited.join(named, F.col("artist_name").eqNullSafe(F.col("_name")))
+                          .select("newsongid", "artist"), path)
+    heard = join_dimension(coded.select("newsongid", "newuserid"), artists, on="newsongid").drop("newsongid")
+    listeners = (gathered_pairs(heard, ("artist", "newuserid"), coded.count()).distinct()
+                 .groupBy("artist").agg(F.count(F.lit(1)).alias("listeners")))
+    return totals.join(listeners, "artist").select(
+        "artist_name", "songs", "listeners", "listens", "plays", "top_song_id")

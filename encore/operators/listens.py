@@ -88,13 +88,15 @@ def events_of(df: DataFrame) -> DataFrame:
                      F.col("tid").cast("bigint").alias("tid"))
 
 
-def gathered_pairs(coded: DataFrame) -> DataFrame:
-    """Written ``coded`` listens with those of one user and song in one task.
+def gathered_pairs(coded: DataFrame, pair: tuple[str, str] = ("newuserid", "newsongid"),
+                   rows: int | None = None) -> DataFrame:
+    """``coded`` listens with those of one user and song, or of another ``pair``, in one task.
 
-    Tasks grow in number with the listens, so each holds a bounded number of pairs.
+    Tasks grow in number with the listens, so each holds a bounded number of pairs.  ``rows``
+    spares counting listens that are not read from a written table.
     """
-    tasks = max(shuffle_partitions(coded.sparkSession), -(-coded.count() // PAIRS_PER_TASK))
-    return coded.repartition(tasks, "newuserid", "newsongid")
+    rows = coded.count() if rows is None else rows
+    return coded.repartition(max(shuffle_partitions(coded.sparkSession), -(-rows // PAIRS_PER_TASK)), *pair)
 
 
 def union_events(*frames: DataFrame) -> DataFrame:

@@ -236,4 +236,5 @@ def top_songs_with_details(spark: SparkSession, tables_dir: str, n: int = 100) -
 def artist_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per artist: songs, listeners, listens, plays and the most played song."""
     ctx = ListenContext.open(spark, tables_dir, "artist_popularity")
-    return cat.artist_popularity(ctx.listens, ctx.table("song_catalogue"))
+    return cat.artist_popularity(ctx.ratings, ctx.dictionaries.songs, ctx.table("song_catalogue"),
+                                 f"{ctx.folder}/song_artists")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import dictionary, unheard
 from encore.operators.listens import gathered_pairs, training_flag
-from encore.plans import recommend
+from encore.plans import batch, recommend
 from encore.plans.context import ListenContext
 from encore.plans.reference import reference_sql
 from tests.compare import assert_matches_sql, run_sql
@@ -155,3 +155,8 @@ def test_listens_are_coded_without_sorting_them(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_listeners_of_artists_are_counted_by_codes(spark, tables_dir):
+    plan = batch.artist_popularity(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "newuserid" in plan and "user_id" not in plan
