@@ -34,7 +34,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from encore.llm.texts import each_text
 from encore.llm.vocab import share_vocabulary
 from encore.session import run_folder
-from encore.sources.tables import materialize
+from encore.sources.tables import materialize_grouped
 
 BLOCK_CHARACTERS = 12_000_000
 # Words are dealt to tasks by a hash; a row holds a block's words of one such bucket.
@@ -191,7 +191,8 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     """``id_col, ids`` of every row, as the tokenizers library encodes its text."""
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    coded = materialize(_coded_blocks(source), f"{run_folder(docs.sparkSession, 'encode_texts')}/coded")
+    # Texts stay where they are written; only words travel.
+    coded = materialize_grouped(_coded_blocks(source), f"{run_folder(docs.sparkSession, 'encode_texts')}/coded", "block")
     words = encode_words(coded.where("bucket >= 0").select("block", "bucket", "packed"), shared)
     texts = coded.where("bucket < 0")
     kind = source.schema["id"].dataType.simpleString()

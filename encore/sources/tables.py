@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.session import shuffle_partitions
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder holding ``<name>.parquet`` files or folders."""
@@ -30,3 +34,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_grouped(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Like :func:`materialize`, with the files dealt by ``key``: grouping by it later needs no shuffle.
+
+    Such tables are written by name.  The name is given up at once; the files stay.
+    """
+    spark = df.sparkSession
+    name = f"grouped_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(shuffle_partitions(spark), key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table

@@ -55,6 +55,12 @@ def test_encoding_and_decoding_match_the_library(docs, empty):
     assert word_codec.encode_texts(empty, path).isEmpty()
 
 
+def test_coded_texts_are_not_shuffled(docs):
+    path = tokenizer_path("word_bpe_49k.json")
+    plan = word_codec.encode_texts(docs, path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(block") == 1       # the words' ids alone
+
+
 def test_packing_keeps_every_token_once_without_gaps(docs, empty):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
